@@ -9,11 +9,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convspark.functions.categories import property_tokens
 from convspark.operators.history import (DAY, daily_counts, day_table, expanding_priors,
-                                         expanding_state, with_rates)
-from convspark.operators.prior import DEFAULT_EPS, DEFAULT_STEPS
-from convspark.plans.common import history_base
-from convspark.sources.tables import HISTORY_KEYS
+                                         expanding_state, expanding_table, trailing_priors,
+                                         trailing_state, with_rates)
+from convspark.operators.prior import DEFAULT_EPS, DEFAULT_STEPS, fit_priors, smoothed_rate
+from convspark.plans.common import click_frame, history_base
+from convspark.sources.tables import HISTORY_KEYS, read_table
 
 COHORT = ["key_column"]
 KEY = ["key"]
@@ -107,3 +109,144 @@ def fit_daily_priors(spark: SparkSession, data_dir: str) -> DataFrame:
     priors = key_priors(states, day_table(base))
     return priors.select("key_column", F.date_from_unix_date(DAY).alias("day"), "keys",
                          "alpha", "beta", "iterations", "converged")
+
+
+def fit_beta_prior(spark: SparkSession, data_dir: str, steps: int = DEFAULT_STEPS,
+                   eps: float = DEFAULT_EPS) -> DataFrame:
+    """Beta prior of each cohort of the per-key count table ``rate_counts``."""
+    counts = read_table(spark, data_dir, "rate_counts").select(
+        F.col("cohort").cast("string"), F.col("n").cast("bigint"), F.col("c").cast("bigint"))
+    return fit_priors(counts, ["cohort"], steps=steps, eps=eps).select(
+        "cohort", "alpha", "beta", "iterations", "converged")
+
+
+def smoothed_rate_table(spark: SparkSession, data_dir: str, column: str = "item_brand_id",
+                        cutoff: str = "2025-06-20") -> DataFrame:
+    """Per key of ``column`` over days before ``cutoff``: clicks, purchases and
+    the smoothed rate under the prior fitted on all those keys."""
+    clicks = click_frame(spark, data_dir, labelled_only=True).where(
+        F.col("day") < F.to_date(F.lit(cutoff)))
+    counts = (clicks.groupBy(F.col(column).cast("bigint").alias("key"))
+              .agg(F.count("*").alias("clicks"),
+                   F.sum(F.col("is_trade")).cast("bigint").alias("purchases"))
+              .withColumn("cohort", F.lit(column)))
+    prior = fit_priors(counts, ["cohort"], n="clicks", c="purchases")
+    # A single row: the one cohort's prior.
+    out = counts.join(F.broadcast(prior.select("cohort", "alpha", "beta")), "cohort", "left")
+    return out.select("key", "clicks", "purchases", "alpha", "beta",
+                      smoothed_rate(F.col("clicks"), F.col("purchases"), F.col("alpha"),
+                                    F.col("beta")).alias("rate"))
+
+
+# Hour bands of the item rate: (label, first hour, last hour), UTC, inclusive.
+HOUR_BANDS = [("0-7", 0, 7), ("8-11", 8, 11), ("12-13", 12, 13), ("14-17", 14, 17),
+              ("18-19", 18, 19), ("20-23", 20, 23)]
+
+
+def hour_band(hour) -> F.Column:
+    expr = None
+    for label, lo, hi in HOUR_BANDS:
+        cond = hour.between(lo, hi)
+        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
+    return expr
+
+
+def hour_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed rate of the clicked item within the click's hour band over
+    earlier days, with a prior per band and day; -1 without history."""
+    base = history_base(spark, data_dir, keys=["item_id"], extra=["hour"]).withColumn(
+        "hour_band", hour_band(F.col("hour")))
+    group = ["hour_band", "item_id"]
+    state = expanding_state(daily_counts(base, group), group)
+    priors = expanding_priors(state, ["hour_band"], ["item_id"], day_table(base))
+    rates = with_rates(state, priors, ["hour_band"], "item_id_hour_cvr")
+    return (base.select("instance_id", "hour_band", "item_id", DAY)
+            .join(rates.select(*group, DAY, "item_id_hour_cvr"), [*group, DAY], "left")
+            .select("instance_id", "hour_band", "item_id_hour_cvr"))
+
+
+def _pair_rows(base: DataFrame) -> DataFrame:
+    """One row per (click, item property token), repeats kept."""
+    return base.select("instance_id", "split", "is_trade", DAY, "second_cate",
+                       F.explode(property_tokens(F.col("item_property_list"))).alias("property"))
+
+
+PAIR = ["second_cate", "property"]
+
+
+def pair_conversions(spark: SparkSession, data_dir: str, cutoff: str = "2025-06-20") -> DataFrame:
+    """Per (second_cate, property) pair: clicks and purchases before ``cutoff``,
+    one per property token of each click."""
+    clicks = click_frame(spark, data_dir, labelled_only=True).where(
+        F.col("day") < F.to_date(F.lit(cutoff)))
+    pairs = _pair_rows(clicks)
+    return pairs.groupBy(*PAIR).agg(F.count("*").alias("clicks"),
+                                    F.sum(F.col("is_trade")).cast("bigint").alias("purchases"))
+
+
+def pair_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed rate of every pair with history, for every labelled day after
+    the first, with a prior per day."""
+    base = history_base(spark, data_dir, keys=["second_cate"], extra=["item_property_list"],
+                        labelled_only=True)
+    state = expanding_state(daily_counts(_pair_rows(base), PAIR), PAIR)
+    days = day_table(base)
+    priors = expanding_priors(state, [], PAIR, days)
+    table = expanding_table(state, [], PAIR, days)
+    rates = with_rates(table, priors, [])
+    return rates.select(F.date_from_unix_date(DAY).alias("day"), *PAIR, "rate")
+
+
+def pair_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Max, min and mean smoothed rate of a click's (category, property) pairs
+    that have history before its day; -1 for all three without any."""
+    base = history_base(spark, data_dir, keys=["second_cate"], extra=["item_property_list"])
+    pairs = _pair_rows(base)
+    state = expanding_state(daily_counts(pairs, PAIR), PAIR)
+    priors = expanding_priors(state, [], PAIR, day_table(base))
+    rates = with_rates(state, priors, []).where(F.col("n_prev") > 0).select(*PAIR, DAY, "rate")
+    looked = pairs.select("instance_id", *PAIR, DAY).join(rates, [*PAIR, DAY], "left")
+    stats = looked.groupBy("instance_id").agg(F.max("rate").alias("mx"), F.min("rate").alias("mn"),
+                                              F.avg("rate").alias("av"))
+    out = base.select("instance_id").join(stats, "instance_id", "left")
+    return out.select("instance_id", *[F.coalesce(F.col(s), F.lit(-1.0)).alias(n) for s, n in
+                                       [("mx", "max_cp_cvr"), ("mn", "min_cp_cvr"),
+                                        ("av", "mean_cp_cvr")]])
+
+
+TRAILING_KEYS = ["user_id", "item_id", "shop_id", "second_cate"]
+TRAILING_SPANS = [1, 2, 3, 4]
+
+
+def trailing_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click: smoothed rates of user, item, shop and category over the
+    previous 1 to 4 calendar days, with a prior per key column, span and day;
+    -1 without clicks in the window and on the log's first N days."""
+    base = history_base(spark, data_dir, keys=TRAILING_KEYS)
+    days = day_table(base)
+    states = {}
+    for k in TRAILING_KEYS:
+        long = base.select(F.lit(k).alias("key_column"), F.col(k).cast("bigint").alias("key"),
+                           DAY, "split", "is_trade")
+        states[k] = trailing_state(daily_counts(long, [*COHORT, *KEY]), [*COHORT, *KEY],
+                                   TRAILING_SPANS)
+    union = reduce(DataFrame.unionByName, states.values())
+    priors = trailing_priors(union, COHORT, days)
+    first = days.where("labelled").agg(F.min(DAY).alias("_first"))
+    tables = {}
+    for k, st in states.items():
+        rated = with_rates(st, priors, [*COHORT, "span"])
+        tables[k] = (rated.groupBy("key", DAY).pivot("span", TRAILING_SPANS)
+                     .agg(F.first("rate")))
+    out = base.select("instance_id", DAY, *TRAILING_KEYS).crossJoin(F.broadcast(first))
+    for k, table in tables.items():
+        picked = table.select(F.col("key").alias(k), DAY,
+                              *[F.col(str(n)).alias(f"{k}_{n}day_cvr") for n in TRAILING_SPANS])
+        out = out.join(picked, [k, DAY], "left")
+        for n in TRAILING_SPANS:
+            name = f"{k}_{n}day_cvr"
+            early = F.col(DAY) < F.col("_first") + F.lit(n)
+            out = out.withColumn(name, F.when(early | F.col(name).isNull(), F.lit(-1.0))
+                                 .otherwise(F.col(name)))
+    order = [f"{k}_{n}day_cvr" for k in TRAILING_KEYS for n in TRAILING_SPANS]
+    return out.select("instance_id", *order)
