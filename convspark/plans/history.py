@@ -14,7 +14,9 @@ from convspark.operators.history import (DAY, daily_counts, day_table, expanding
                                          expanding_state, expanding_table, trailing_priors,
                                          trailing_state, with_rates)
 from convspark.operators.prior import DEFAULT_EPS, DEFAULT_STEPS, fit_priors, smoothed_rate
-from convspark.plans.common import click_frame, history_base
+from convspark.plans.common import click_frame, history_base, materialize
+from convspark.session import run_folder
+from convspark.sources.snapshot import merge_all
 from convspark.sources.tables import HISTORY_KEYS, read_table
 
 COHORT = ["key_column"]
@@ -59,18 +61,26 @@ def per_click(base: DataFrame, tables: dict[str, DataFrame], columns: dict[str,
 def prior_conversions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click and key: purchases of the key on earlier days; -1 if the key
     has no earlier click, 0 if it has clicks but no purchase."""
-    base = history_base(spark, data_dir)
-    states = {k: s.withColumn("v", F.when(F.col("n_prev") > 0, F.col("c_prev")).otherwise(F.lit(-1)))
-              for k, s in key_states(base, HISTORY_KEYS).items()}
-    return per_click(base, states, {"{k}_buy_count": "v"})
+    return prior_counts(history_base(spark, data_dir), clicks=False)
 
 
 def prior_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click and key: clicks of the key on earlier days, or -1 when none."""
-    base = history_base(spark, data_dir)
-    states = {k: s.withColumn("v", F.when(F.col("n_prev") > 0, F.col("n_prev")).otherwise(F.lit(-1)))
+    return prior_counts(history_base(spark, data_dir), purchases=False)
+
+
+def prior_counts(base: DataFrame, clicks: bool = True, purchases: bool = True) -> DataFrame:
+    """``<k>_I`` and/or ``<k>_buy_count`` of the five keys over a click frame."""
+    seen = F.col("n_prev") > 0
+    states = {k: s.withColumns({"i_out": F.when(seen, F.col("n_prev")).otherwise(F.lit(-1)),
+                                "c_out": F.when(seen, F.col("c_prev")).otherwise(F.lit(-1))})
               for k, s in key_states(base, HISTORY_KEYS).items()}
-    return per_click(base, states, {"{k}_I": "v"})
+    cols = {}
+    if clicks:
+        cols["{k}_I"] = "i_out"
+    if purchases:
+        cols["{k}_buy_count"] = "c_out"
+    return per_click(base, states, cols)
 
 
 def expanding_rates(base: DataFrame, keys: Sequence[str] = HISTORY_KEYS,
@@ -154,8 +164,12 @@ def hour_band(hour) -> F.Column:
 def hour_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Smoothed rate of the clicked item within the click's hour band over
     earlier days, with a prior per band and day; -1 without history."""
-    base = history_base(spark, data_dir, keys=["item_id"], extra=["hour"]).withColumn(
-        "hour_band", hour_band(F.col("hour")))
+    return hour_band_rates(history_base(spark, data_dir, keys=["item_id"], extra=["hour"]))
+
+
+def hour_band_rates(base: DataFrame) -> DataFrame:
+    """``hour_band_rate`` over a click frame with ``hour``."""
+    base = base.withColumn("hour_band", hour_band(F.col("hour")))
     group = ["hour_band", "item_id"]
     state = expanding_state(daily_counts(base, group), group)
     priors = expanding_priors(state, ["hour_band"], ["item_id"], day_table(base))
@@ -200,7 +214,12 @@ def pair_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def pair_rate_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Max, min and mean smoothed rate of a click's (category, property) pairs
     that have history before its day; -1 for all three without any."""
-    base = history_base(spark, data_dir, keys=["second_cate"], extra=["item_property_list"])
+    return pair_stats(history_base(spark, data_dir, keys=["second_cate"],
+                                   extra=["item_property_list"]))
+
+
+def pair_stats(base: DataFrame) -> DataFrame:
+    """``pair_rate_stats`` over a click frame."""
     pairs = _pair_rows(base)
     state = expanding_state(daily_counts(pairs, PAIR), PAIR)
     priors = expanding_priors(state, [], PAIR, day_table(base))
@@ -222,7 +241,11 @@ def trailing_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per click: smoothed rates of user, item, shop and category over the
     previous 1 to 4 calendar days, with a prior per key column, span and day;
     -1 without clicks in the window and on the log's first N days."""
-    base = history_base(spark, data_dir, keys=TRAILING_KEYS)
+    return trailing_rates(history_base(spark, data_dir, keys=TRAILING_KEYS))
+
+
+def trailing_rates(base: DataFrame) -> DataFrame:
+    """``trailing_smoothed_rate`` over a click frame."""
     days = day_table(base)
     states = {}
     for k in TRAILING_KEYS:
@@ -250,3 +273,24 @@ def trailing_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
                                  .otherwise(F.col(name)))
     order = [f"{k}_{n}day_cvr" for k in TRAILING_KEYS for n in TRAILING_SPANS]
     return out.select("instance_id", *order)
+
+
+def daily_rate_snapshot(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
+    """Merges each labelled day into a stored per-key snapshot of clicks and
+    purchases (resuming after the last merged day), then adds each key
+    column's prior and the smoothed rate."""
+    # Written once: every day's merge reads it.
+    clicks = materialize(click_frame(spark, data_dir, labelled_only=True)
+                         .select("day", "is_trade", *HISTORY_KEYS))
+    snapshot = merge_all(spark, store or run_folder(spark, "snapshot"), clicks, HISTORY_KEYS)
+    priors = fit_priors(snapshot, ["key_column"], n="clicks", c="purchases")
+    # One row per key column.
+    out = snapshot.join(F.broadcast(priors.select("key_column", "alpha", "beta")), "key_column")
+    return out.select("key_column", "key", "clicks", "purchases", "alpha", "beta",
+                      smoothed_rate(F.col("clicks"), F.col("purchases"), F.col("alpha"),
+                                    F.col("beta")).alias("rate"))
+
+
+def expanding_rates_per_click(base: DataFrame) -> DataFrame:
+    """``<k>_cvr_smooth`` of the five keys for every click of a frame."""
+    return per_click(base, expanding_rates(base), {"{k}_cvr_smooth": "rate"})
