@@ -178,3 +178,230 @@ def feature_hash(spark: SparkSession, data_dir: str,
                         for c in columns])
     long = df.select("instance_id", F.inline(entries))
     return long.withColumn("hash", hash_token(F.col("token")))
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above.
+
+_BOTH = """
+b AS (SELECT *, 'train' AS split FROM (SELECT DISTINCT * FROM click_log)
+      UNION ALL BY NAME
+      SELECT *, 'test' AS split, CAST(NULL AS INT) AS is_trade FROM test_clicks),
+x AS (SELECT *, context_timestamp // 86400 AS dd, (context_timestamp % 86400) // 3600 AS hh,
+             coalesce(try_cast(string_split(item_category_list, ';')[2] AS BIGINT), -1) AS sc,
+             coalesce(try_cast(string_split(item_category_list, ';')[3] AS BIGINT), -1) AS tc
+      FROM b)
+"""
+
+ENTITY_PROFILES_SQL = "WITH" + _BOTH + """
+SELECT instance_id, item_id, item_category_list, item_property_list, item_brand_id, item_city_id,
+       item_price_level, item_sales_level, item_collected_level, item_pv_level, user_gender_id,
+       user_age_level, user_occupation_id, user_star_level, shop_id, shop_review_num_level,
+       shop_review_positive_rate, shop_star_level, shop_score_service, shop_score_delivery,
+       shop_score_description
+FROM x
+"""
+
+DAYPART_FLAGS_SQL = "WITH" + _BOTH + """
+SELECT instance_id, CAST(hh AS INT) AS hour, hh <= 7 AS is_before_dawn,
+       hh BETWEEN 8 AND 12 AS is_morning, hh BETWEEN 13 AND 17 AS is_afternoon,
+       hh >= 18 AS is_evening
+FROM x
+"""
+
+TEMPORAL_SPLIT_SQL = "WITH" + _BOTH + """
+SELECT instance_id,
+       CASE WHEN split = 'test' THEN 'test'
+            WHEN DATE '1970-01-01' + CAST(dd AS INT) < DATE '2025-06-20' THEN 'train'
+            ELSE 'validation' END AS split,
+       is_trade
+FROM x
+"""
+
+REPLACE_SENTINEL_SQL = """
+SELECT instance_id,
+       nullif(user_gender_id, -1) AS user_gender_id, nullif(user_age_level, -1) AS user_age_level,
+       nullif(user_occupation_id, -1) AS user_occupation_id,
+       nullif(user_star_level, -1) AS user_star_level, nullif(item_brand_id, -1) AS item_brand_id,
+       nullif(item_city_id, -1) AS item_city_id, nullif(item_sales_level, -1) AS item_sales_level,
+       nullif(shop_star_level, -1) AS shop_star_level,
+       nullif(shop_review_positive_rate, -1) AS shop_review_positive_rate,
+       nullif(shop_score_service, -1) AS shop_score_service,
+       nullif(shop_score_delivery, -1) AS shop_score_delivery,
+       nullif(shop_score_description, -1) AS shop_score_description
+FROM (SELECT DISTINCT * FROM click_log)
+"""
+
+MEDIAN_IMPUTE_SQL = "WITH" + _BOTH + """,
+f AS (SELECT *, CASE WHEN split = 'train' THEN 'click_log' ELSE 'test_clicks' END AS file FROM x),
+m AS (SELECT file, median(shop_review_positive_rate) AS m1, median(shop_score_service) AS m2,
+             median(shop_score_delivery) AS m3, median(shop_score_description) AS m4
+      FROM f GROUP BY file)
+SELECT instance_id, file,
+       CASE WHEN shop_review_positive_rate = -1 THEN m1 ELSE shop_review_positive_rate END
+           AS shop_review_positive_rate,
+       CASE WHEN shop_score_service = -1 THEN m2 ELSE shop_score_service END AS shop_score_service,
+       CASE WHEN shop_score_delivery = -1 THEN m3 ELSE shop_score_delivery END
+           AS shop_score_delivery,
+       CASE WHEN shop_score_description = -1 THEN m4 ELSE shop_score_description END
+           AS shop_score_description
+FROM f JOIN m USING (file)
+"""
+
+DEDUP_EXAMPLES_SQL = """
+SELECT min(instance_id) AS kept_id, count(*) AS copies
+FROM (SELECT DISTINCT * FROM click_log)
+GROUP BY is_trade, item_id, item_category_list, item_property_list, item_brand_id, item_city_id,
+         item_price_level, item_sales_level, item_collected_level, item_pv_level, user_id,
+         user_gender_id, user_age_level, user_occupation_id, user_star_level, context_timestamp,
+         context_page_id, predict_category_property, shop_id, shop_review_num_level,
+         shop_review_positive_rate, shop_star_level, shop_score_service, shop_score_delivery,
+         shop_score_description
+"""
+
+STACK_SPLITS_SQL = """
+SELECT * EXCLUDE (is_trade), 'train' AS split, is_trade FROM click_log
+UNION ALL BY NAME
+SELECT *, 'test' AS split, CAST(NULL AS INT) AS is_trade FROM test_clicks
+"""
+
+EVENT_TIME_PARTS_SQL = "WITH" + _BOTH + """
+SELECT instance_id, make_timestamp(context_timestamp * 1000000) AS event_time,
+       CAST(dayofmonth(DATE '1970-01-01' + CAST(dd AS INT)) AS INT) AS "day",
+       CAST(dd AS INT) AS day_index, CAST(hh AS INT) AS hour,
+       CAST((dd - min(dd) OVER ()) * 24 + hh AS INT) AS day_hour
+FROM x
+"""
+
+CATEGORY_LEVELS_SQL = "WITH" + _BOTH + """
+SELECT instance_id, sc AS second_cate, tc AS third_cate FROM x
+"""
+
+QUERY_PAIRS_SQL = "WITH" + _BOTH + """
+SELECT instance_id,
+       CASE WHEN predict_category_property IS NULL THEN NULL
+            WHEN predict_category_property = '-1' THEN []::VARCHAR[]
+            ELSE flatten(list_transform(
+                list_filter(string_split(predict_category_property, ';'),
+                            lambda s: strpos(s, ':') > 0),
+                lambda s: list_transform(string_split(substr(s, strpos(s, ':') + 1), ','),
+                                         lambda p: substr(s, 1, strpos(s, ':') - 1) || '_' || p)))
+       END AS pairs
+FROM x
+"""
+
+CATEGORY_MATCH_RANK_SQL = "WITH" + _BOTH + """
+SELECT instance_id,
+       CAST(coalesce(list_position(list_transform(
+           string_split(predict_category_property, ';'),
+           lambda s: split_part(s, ':', 1) IN (CASE WHEN sc <> -1 THEN CAST(sc AS VARCHAR) END,
+                                               CASE WHEN tc <> -1 THEN CAST(tc AS VARCHAR) END)),
+           true) - 1, -1) AS INT) AS query_item_second_cate_sim
+FROM x
+"""
+
+PROPERTY_OVERLAP_SQL = "WITH" + _BOTH + """,
+m AS (SELECT instance_id, item_property_list,
+             coalesce(
+               list_filter(string_split(predict_category_property, ';'),
+                           lambda s: split_part(s, ':', 1) = CASE WHEN sc <> -1
+                                                                  THEN CAST(sc AS VARCHAR) END)[-1],
+               list_filter(string_split(predict_category_property, ';'),
+                           lambda s: split_part(s, ':', 1) = CASE WHEN tc <> -1
+                                                                  THEN CAST(tc AS VARCHAR) END)[-1])
+             AS seg
+      FROM x)
+SELECT instance_id,
+       CAST(CASE WHEN seg IS NULL THEN -1
+            ELSE len(list_intersect(
+                CASE WHEN strpos(seg, ':') > 0 THEN string_split(substr(seg, strpos(seg, ':') + 1), ',')
+                     ELSE []::VARCHAR[] END,
+                coalesce(list_filter(string_split(item_property_list, ';'), lambda t: t <> ''),
+                         []::VARCHAR[]))) END AS INT) AS query_item_prop_sim
+FROM m
+"""
+
+LOG_SCALE_SQL = "WITH" + _BOTH + """
+SELECT instance_id,
+       ln(1 + CASE WHEN item_sales_level = -1 THEN 0 ELSE item_sales_level END)
+           AS item_sales_level_log,
+       CASE WHEN item_collected_level <> -1 THEN ln(1 + item_collected_level) END
+           AS item_collected_level_log,
+       CASE WHEN item_pv_level <> -1 THEN ln(1 + item_pv_level) END AS item_pv_level_log
+FROM x
+"""
+
+LOG_SQUARE_BUCKET_SQL = "WITH" + _BOTH + """,
+g AS (SELECT instance_id,
+        context_timestamp - min(context_timestamp) OVER (PARTITION BY user_id, dd, item_id) AS a1,
+        context_timestamp - max(context_timestamp) OVER (PARTITION BY user_id, dd, item_id) AS a2,
+        context_timestamp - min(context_timestamp) OVER (PARTITION BY user_id, dd, shop_id) AS b1,
+        context_timestamp - max(context_timestamp) OVER (PARTITION BY user_id, dd, shop_id) AS b2,
+        context_timestamp - min(context_timestamp) OVER (PARTITION BY user_id, dd, item_brand_id)
+            AS c1,
+        context_timestamp - max(context_timestamp) OVER (PARTITION BY user_id, dd, item_brand_id)
+            AS c2,
+        context_timestamp - min(context_timestamp) OVER (PARTITION BY user_id, dd, sc) AS d1,
+        context_timestamp - max(context_timestamp) OVER (PARTITION BY user_id, dd, sc) AS d2
+      FROM x)
+SELECT instance_id,
+       CAST(floor(pow(ln(1 + abs(a1)), 2)) AS INT) AS sub_mintime_item_id_bucket,
+       CAST(floor(pow(ln(1 + abs(a2)), 2)) AS INT) AS sub_maxtime_item_id_bucket,
+       CAST(floor(pow(ln(1 + abs(b1)), 2)) AS INT) AS sub_mintime_shop_id_bucket,
+       CAST(floor(pow(ln(1 + abs(b2)), 2)) AS INT) AS sub_maxtime_shop_id_bucket,
+       CAST(floor(pow(ln(1 + abs(c1)), 2)) AS INT) AS sub_mintime_item_brand_id_bucket,
+       CAST(floor(pow(ln(1 + abs(c2)), 2)) AS INT) AS sub_maxtime_item_brand_id_bucket,
+       CAST(floor(pow(ln(1 + abs(d1)), 2)) AS INT) AS sub_mintime_second_cate_bucket,
+       CAST(floor(pow(ln(1 + abs(d2)), 2)) AS INT) AS sub_maxtime_second_cate_bucket
+FROM g
+"""
+
+EQUAL_WIDTH_BINS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM click_log),
+s AS (SELECT min(shop_score_delivery) AS lo, max(shop_score_delivery) AS hi FROM c)
+SELECT instance_id,
+       CAST(CASE WHEN shop_score_delivery IS NULL OR hi = lo OR shop_score_delivery <= lo THEN NULL
+                 ELSE least(ceil((shop_score_delivery - lo) / ((hi - lo) / 4)) - 1, 3) END AS INT)
+           AS bin
+FROM c, s
+"""
+
+ONE_HOT_SQL = "WITH" + _BOTH + """,
+l AS (SELECT instance_id, 'second_cate' AS "column", sc AS v FROM x
+      UNION ALL SELECT instance_id, 'item_price_level', item_price_level FROM x
+      UNION ALL SELECT instance_id, 'item_city_id', item_city_id FROM x
+      UNION ALL SELECT instance_id, 'context_page_id', context_page_id FROM x
+      UNION ALL SELECT instance_id, 'shop_review_num_level', shop_review_num_level FROM x),
+lv AS (SELECT "column", v, CAST(row_number() OVER (PARTITION BY "column" ORDER BY v) - 1 AS INT)
+              AS slot, CAST(count(*) OVER (PARTITION BY "column") AS INT) AS width
+       FROM (SELECT DISTINCT "column", v FROM l))
+SELECT instance_id, "column", CAST(v AS VARCHAR) AS level, slot, width
+FROM l JOIN lv USING ("column", v)
+"""
+
+MIN_MAX_SCALE_SQL = "WITH" + _BOTH + """,
+s AS (SELECT min(item_price_level) a0, max(item_price_level) a1, min(item_sales_level) b0,
+             max(item_sales_level) b1, min(item_collected_level) c0, max(item_collected_level) c1,
+             min(item_pv_level) d0, max(item_pv_level) d1, min(shop_review_positive_rate) e0,
+             max(shop_review_positive_rate) e1 FROM x)
+SELECT instance_id,
+  CASE WHEN a1 = a0 THEN 0.0 ELSE (item_price_level - a0) / (a1 - a0) END AS item_price_level,
+  CASE WHEN b1 = b0 THEN 0.0 ELSE (item_sales_level - b0) / (b1 - b0) END AS item_sales_level,
+  CASE WHEN c1 = c0 THEN 0.0 ELSE (item_collected_level - c0) / (c1 - c0) END
+      AS item_collected_level,
+  CASE WHEN d1 = d0 THEN 0.0 ELSE (item_pv_level - d0) / (d1 - d0) END AS item_pv_level,
+  CASE WHEN shop_review_positive_rate IS NULL THEN NULL WHEN e1 = e0 THEN 0.0
+       ELSE (shop_review_positive_rate - e0) / (e1 - e0) END AS shop_review_positive_rate
+FROM x, s
+"""
+
+FEATURE_HASH_SQL = """
+WITH c AS (SELECT DISTINCT * FROM click_log),
+t AS (SELECT instance_id, 'item_id' AS "column", 'item_id-' || item_id AS token FROM c
+      UNION ALL SELECT instance_id, 'user_id', 'user_id-' || user_id FROM c
+      UNION ALL SELECT instance_id, 'shop_id', 'shop_id-' || shop_id FROM c
+      UNION ALL SELECT instance_id, 'item_brand_id', 'item_brand_id-' || item_brand_id FROM c
+      UNION ALL SELECT instance_id, 'context_page_id', 'context_page_id-' || context_page_id FROM c)
+SELECT instance_id, "column", token,
+       CAST((('0x' || md5(token))::UHUGEINT % 99999) + 1 AS INT) AS hash
+FROM t
+"""

@@ -294,3 +294,43 @@ def daily_rate_snapshot(spark: SparkSession, data_dir: str, store: str | None =
 def expanding_rates_per_click(base: DataFrame) -> DataFrame:
     """``<k>_cvr_smooth`` of the five keys for every click of a frame."""
     return per_click(base, expanding_rates(base), {"{k}_cvr_smooth": "rate"})
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the count jobs,
+# written as correlated subqueries over labelled clicks.
+
+def _prior_sql(kind: str) -> str:
+    keys = {"user_id": "user_id", "item_id": "item_id", "item_brand_id": "item_brand_id",
+            "second_cate": "sc", "shop_id": "shop_id"}
+    cols = []
+    for name, col in keys.items():
+        if kind == "buy":
+            cols.append(f"CASE WHEN (SELECT count(*) FROM h WHERE h.{col} = x.{col} AND h.dd < x.dd) = 0"
+                        f" THEN -1 ELSE (SELECT count(*) FILTER (WHERE h.is_trade = 1) FROM h "
+                        f"WHERE h.{col} = x.{col} AND h.dd < x.dd) END AS {name}_buy_count")
+        else:
+            cols.append(f"coalesce(nullif((SELECT count(*) FROM h WHERE h.{col} = x.{col} "
+                        f"AND h.dd < x.dd), 0), -1) AS {name}_I")
+    return """
+WITH b AS (SELECT *, 'train' AS split FROM (SELECT DISTINCT * FROM click_log)
+           UNION ALL BY NAME
+           SELECT *, 'test' AS split, CAST(NULL AS INT) AS is_trade FROM test_clicks),
+x AS (SELECT *, context_timestamp // 86400 AS dd,
+             coalesce(try_cast(string_split(item_category_list, ';')[2] AS BIGINT), -1) AS sc
+      FROM b),
+h AS (SELECT * FROM x WHERE split = 'train')
+SELECT instance_id, """ + ",\n       ".join(cols) + " FROM x"
+
+
+PRIOR_CONVERSIONS_SQL = _prior_sql("buy")
+PRIOR_CLICKS_SQL = _prior_sql("clicks")
+
+PAIR_CONVERSIONS_SQL = """
+WITH c AS (SELECT DISTINCT * FROM click_log
+           WHERE DATE '1970-01-01' + CAST(context_timestamp // 86400 AS INT) < DATE '2025-06-20'),
+p AS (SELECT coalesce(try_cast(string_split(item_category_list, ';')[2] AS BIGINT), -1)
+             AS second_cate, is_trade,
+             unnest(string_split(item_property_list, ';')) AS property FROM c)
+SELECT second_cate, property, count(*) AS clicks, count(*) FILTER (WHERE is_trade = 1) AS purchases
+FROM p WHERE property <> '' GROUP BY 1, 2
+"""

@@ -84,3 +84,40 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
             .where(F.col("clicks") >= F.col("_total") * F.lit(share))
             .select("item_id", "clicks"))
 
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above.
+
+NEW_ENTITY_RATE_SQL = """
+WITH b AS (SELECT instance_id, user_id, shop_id, item_id, context_timestamp // 86400 AS dd
+           FROM (SELECT DISTINCT * FROM click_log)
+           UNION ALL SELECT instance_id, user_id, shop_id, item_id, context_timestamp // 86400
+           FROM test_clicks),
+u AS (SELECT DISTINCT dd, 'user_id' AS entity, user_id AS key FROM b
+      UNION SELECT DISTINCT dd, 'shop_id', shop_id FROM b
+      UNION SELECT DISTINCT dd, 'item_id', item_id FROM b),
+f AS (SELECT entity, key, min(dd) AS first_dd FROM u GROUP BY 1, 2)
+SELECT DATE '1970-01-01' + CAST(u.dd AS INT) AS "day", u.entity, count(*) AS distinct_keys,
+       count(*) FILTER (WHERE f.first_dd = u.dd) AS new_keys,
+       count(*) FILTER (WHERE f.first_dd = u.dd) / count(*) AS share
+FROM u JOIN f USING (entity, key)
+WHERE u.dd > (SELECT min(dd) FROM b)
+GROUP BY u.dd, u.entity
+"""
+
+DAILY_CONVERSION_REPORT_SQL = """
+SELECT DATE '1970-01-01' + CAST(context_timestamp // 86400 AS INT) AS "day", context_page_id,
+       count(*) AS clicks, count(*) FILTER (WHERE is_trade = 1) AS purchases,
+       count(DISTINCT user_id) AS users,
+       count(*) FILTER (WHERE is_trade = 1) / count(*) AS rate
+FROM (SELECT DISTINCT * FROM click_log)
+GROUP BY 1, 2
+"""
+
+CONVERSION_BY_LEVEL_SQL = """
+SELECT item_price_level, user_age_level, count(*) AS clicks,
+       count(*) FILTER (WHERE is_trade = 1) AS purchases,
+       count(*) FILTER (WHERE is_trade = 1) / count(*) AS rate
+FROM (SELECT DISTINCT * FROM click_log)
+GROUP BY 1, 2
+"""

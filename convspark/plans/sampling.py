@@ -33,3 +33,13 @@ def rebalance(spark: SparkSession, data_dir: str, rate: float = DEFAULT_RATE,
 def assign_folds(spark: SparkSession, data_dir: str, k: int = 5,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     return ranking.assign_folds(labelled_clicks(spark, data_dir), k, seed)
+
+
+# Reference SQL (DuckDB, over views named like the tables).
+
+DENSE_ROW_INDEX_SQL = """
+WITH b AS (SELECT instance_id, context_timestamp, 0 AS t FROM (SELECT DISTINCT * FROM click_log)
+           UNION ALL SELECT instance_id, context_timestamp, 1 FROM test_clicks)
+SELECT instance_id, row_number() OVER (ORDER BY t, context_timestamp, instance_id) - 1 AS row_index
+FROM b
+"""

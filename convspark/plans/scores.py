@@ -105,3 +105,102 @@ def blend_submission(spark: SparkSession, data_dir: str, folder: str | None = No
     result = tests.join(blended, "instance_id", "left")
     path = write_file(result, folder or run_folder(spark, "blend"))
     return read_predictions(spark, path)
+
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs above.
+
+_SCORES = "s AS (SELECT DISTINCT instance_id, model, predicted_score FROM model_scores)"
+_LABELS = "l AS (SELECT DISTINCT instance_id, is_trade FROM click_log)"
+_LOSS = ("-(is_trade * ln(CASE WHEN predicted_score <= 0 THEN 1e-11 WHEN predicted_score >= 1 "
+         "THEN 1 - 1e-11 ELSE predicted_score END) + (1 - is_trade) * ln(1 - CASE WHEN "
+         "predicted_score <= 0 THEN 1e-11 WHEN predicted_score >= 1 THEN 1 - 1e-11 "
+         "ELSE predicted_score END))")
+
+RECALIBRATE_SQL = f"""
+WITH {_SCORES}
+SELECT instance_id, predicted_score / (predicted_score + (1 - predicted_score) / 0.75) AS score
+FROM s WHERE model = 'lr_sampled'
+"""
+
+ROUTE_BY_SCORE_SQL = f"""
+WITH {_SCORES}, m AS (SELECT * FROM s WHERE model = 'lr_sampled'),
+r AS (SELECT instance_id, row_number() OVER (ORDER BY predicted_score ASC NULLS LAST, instance_id)
+             AS rn, count(*) OVER () AS n FROM m)
+SELECT instance_id, CASE WHEN rn <= floor(n * 0.96) THEN 1 ELSE 2 END AS route FROM r
+"""
+
+HARD_EXAMPLES_SQL = f"""
+WITH {_SCORES}, {_LABELS},
+m AS (SELECT s.instance_id, predicted_score, is_trade FROM s JOIN l USING (instance_id)
+      WHERE model = 'lr_sampled'),
+r AS (SELECT *, row_number() OVER (ORDER BY predicted_score ASC NULLS LAST, instance_id) AS rn,
+             count(*) OVER () AS n FROM m)
+SELECT instance_id, is_trade FROM r WHERE rn > floor(n * 0.65) OR is_trade = 1
+"""
+
+MERGE_ROUTED_SCORES_SQL = f"""
+WITH {_SCORES}, m AS (SELECT * FROM s WHERE model = 'lr_sampled'),
+r AS (SELECT instance_id, predicted_score,
+             row_number() OVER (ORDER BY predicted_score ASC NULLS LAST, instance_id) AS rn,
+             count(*) OVER () AS n FROM m)
+SELECT r.instance_id,
+       CASE WHEN rn <= floor(n * 0.96) THEN r.predicted_score ELSE g.predicted_score END
+           AS predicted_score,
+       CASE WHEN rn <= floor(n * 0.96) THEN 1 ELSE 2 END AS stage
+FROM r LEFT JOIN (SELECT * FROM s WHERE model = 'gbdt_folds') g USING (instance_id)
+"""
+
+MEDIAN_BLEND_SQL = f"""
+WITH {_SCORES}
+SELECT instance_id, median(predicted_score) AS predicted_score, CAST(count(*) AS INT) AS models
+FROM s WHERE predicted_score IS NOT NULL GROUP BY instance_id
+"""
+
+ROW_LOG_LOSS_SQL = f"""
+WITH {_SCORES}, {_LABELS}
+SELECT instance_id, model, {_LOSS} AS loss FROM s JOIN l USING (instance_id)
+"""
+
+LOG_LOSS_SQL = f"""
+WITH {_SCORES},
+c AS (SELECT DISTINCT instance_id, user_id, is_trade, context_timestamp // 86400 AS dd
+      FROM click_log),
+f AS (SELECT user_id, min(dd) AS first_dd FROM c GROUP BY 1),
+x AS (SELECT model, {_LOSS} AS loss, c.dd > f.first_dd AS is_returning
+      FROM s JOIN c USING (instance_id) JOIN f USING (user_id)
+      WHERE predicted_score IS NOT NULL)
+SELECT model, 'all' AS segment, count(*) AS rows, avg(loss) AS log_loss FROM x GROUP BY model
+UNION ALL
+SELECT model, CASE WHEN is_returning THEN 'returning' ELSE 'new' END, count(*), avg(loss)
+FROM x GROUP BY model, is_returning
+"""
+
+PREDICTED_POSITIVE_SHARE_SQL = f"""
+WITH {_SCORES}
+SELECT model, count(*) AS rows, avg(CASE WHEN predicted_score >= 0.5 THEN 1.0 ELSE 0.0 END) AS share
+FROM s WHERE predicted_score IS NOT NULL GROUP BY model
+"""
+
+SCORE_CALIBRATION_SQL = f"""
+WITH {_SCORES}, {_LABELS}
+SELECT model, CAST(least(floor(predicted_score * 10), 9) AS INT) AS band, count(*) AS rows,
+       avg(predicted_score) AS mean_score,
+       avg(CASE WHEN is_trade = 1 THEN 1.0 ELSE 0.0 END) AS observed
+FROM s JOIN l USING (instance_id) WHERE predicted_score IS NOT NULL
+GROUP BY 1, 2
+"""
+
+WRITE_PREDICTIONS_SQL = f"""
+WITH {_SCORES}
+SELECT instance_id, predicted_score FROM s
+WHERE model = 'gbdt_folds' AND predicted_score IS NOT NULL
+  AND instance_id IN (SELECT instance_id FROM test_clicks)
+"""
+
+BLEND_SUBMISSION_SQL = f"""
+WITH {_SCORES}
+SELECT t.instance_id,
+       (SELECT median(predicted_score) FROM s WHERE s.instance_id = t.instance_id
+        AND predicted_score IS NOT NULL) AS predicted_score
+FROM test_clicks t
+"""
