@@ -107,6 +107,8 @@ def fit_histograms(hist: DataFrame, group_cols: list[str], steps: int = DEFAULT_
     out_schema = ", ".join(schema_fields + [PRIOR_FIELDS])
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        # A fixed summation order makes the result independent of partitioning.
+        pdf = pdf.sort_values(["kind", "value"], kind="stable")
         parts = {k: pdf[pdf["kind"] == k] for k in (KIND_C, KIND_F, KIND_N)}
         keys = int(parts[KIND_N]["weight"].sum())
         a, b, it, conv = fixed_point(
