@@ -31,19 +31,18 @@ PRIOR_FIELDS = "keys long, alpha double, beta double, iterations int, converged
 
 
 def digamma(x: np.ndarray) -> np.ndarray:
-    """psi(x) for positive x: upward recurrence to x >= 6, then the asymptotic series."""
-    x = np.array(x, dtype=np.float64, copy=True)
-    out = np.zeros_like(x)
-    low = x < 6.0
-    while low.any():
-        out[low] -= 1.0 / x[low]
-        x[low] += 1.0
-        low = x < 6.0
-    inv = 1.0 / x
-    inv2 = inv * inv
+    """psi(x) for positive x, vectorised without branches.
+
+    psi(x) = psi(x + 6) - sum_{k<6} 1 / (x + k), and psi at x + 6 >= 6 comes
+    from the asymptotic series, accurate to about 1e-15 there.
+    """
+    x = np.asarray(x, dtype=np.float64)
+    shift = 1.0 / x + 1.0 / (x + 1) + 1.0 / (x + 2) + 1.0 / (x + 3) + 1.0 / (x + 4) + 1.0 / (x + 5)
+    y = x + 6.0
+    inv2 = 1.0 / (y * y)
     series = inv2 * (1.0 / 12 - inv2 * (1.0 / 120 - inv2 * (1.0 / 252 - inv2 * (
         1.0 / 240 - inv2 * (1.0 / 132 - inv2 * (691.0 / 32760 - inv2 / 12.0))))))
-    return out + np.log(x) - 0.5 * inv - series
+    return np.log(y) - 0.5 / y - series - shift
 
 
 def fixed_point(c_vals, c_w, f_vals, f_w, n_vals, n_w, steps: int = DEFAULT_STEPS,
@@ -59,10 +58,12 @@ def fixed_point(c_vals, c_w, f_vals, f_w, n_vals, n_w, steps: int = DEFAULT_STEP
     f_vals, f_w = np.asarray(f_vals, float), np.asarray(f_w, float)
     n_vals, n_w = np.asarray(n_vals, float), np.asarray(n_w, float)
     taken = 0
+    n_total, c_total, f_total = n_w.sum(), c_w.sum(), f_w.sum()
     for _ in range(steps):
-        den = float(np.dot(n_w, digamma(n_vals + alpha + beta) - digamma(np.array([alpha + beta]))[0]))
-        num_a = float(np.dot(c_w, digamma(c_vals + alpha) - digamma(np.array([alpha]))[0]))
-        num_b = float(np.dot(f_w, digamma(f_vals + beta) - digamma(np.array([beta]))[0]))
+        base = digamma(np.array([alpha + beta, alpha, beta]))
+        den = float(np.dot(n_w, digamma(n_vals + alpha + beta))) - n_total * base[0]
+        num_a = float(np.dot(c_w, digamma(c_vals + alpha))) - c_total * base[1]
+        num_b = float(np.dot(f_w, digamma(f_vals + beta))) - f_total * base[2]
         with np.errstate(divide="ignore", invalid="ignore"):
             new_a = alpha * num_a / den if den != 0 else float("nan")
             new_b = beta * num_b / den if den != 0 else float("nan")

@@ -87,7 +87,8 @@ def expanding_rates(base: DataFrame, keys: Sequence[str] = HISTORY_KEYS,
                     steps: int = DEFAULT_STEPS, eps: float = DEFAULT_EPS) -> dict[str, DataFrame]:
     """Per key column: daily rows with ``n_prev``, ``c_prev`` and the smoothed ``rate`` as of that day."""
     states = key_states(base, keys)
-    priors = key_priors(states, day_table(base), steps, eps)
+    # Tiny (key columns x days) and read by every key's join: written once.
+    priors = materialize(key_priors(states, day_table(base), steps, eps))
     return {k: with_rates(s, priors, COHORT) for k, s in states.items()}
 
 
@@ -254,7 +255,8 @@ def trailing_rates(base: DataFrame) -> DataFrame:
         states[k] = trailing_state(daily_counts(long, [*COHORT, *KEY]), [*COHORT, *KEY],
                                    TRAILING_SPANS)
     union = reduce(DataFrame.unionByName, states.values())
-    priors = trailing_priors(union, COHORT, days)
+    # Tiny (key columns x spans x days) and read by every key's join: written once.
+    priors = materialize(trailing_priors(union, COHORT, days))
     first = days.where("labelled").agg(F.min(DAY).alias("_first"))
     tables = {}
     for k, st in states.items():
