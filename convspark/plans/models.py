@@ -83,7 +83,7 @@ def feature_importance(spark: SparkSession, data_dir: str, holdout: str = HOLDOU
     last = K - 1
     model = boosted(preset)(train.where(F.col("fold") != last), last,
                             train.where(F.col("fold") == last))
-    return split_counts(spark, model, SOURCE_NUMERIC)
+    return split_counts(spark, model.gbt, SOURCE_NUMERIC)
 
 
 def _leaf_model(design: DataFrame, trees: int = 27, depth: int = 6, step: float = 0.1):
