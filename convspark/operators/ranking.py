@@ -10,6 +10,7 @@ all earlier partitions, a table with one row per partition.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,15 +52,11 @@ def first_share(df: DataFrame, order: Sequence[Column], share: float, name: str
                 count: Column | None = None) -> DataFrame:
     """Marks the first ``floor(n * share)`` rows of ``order`` (n = row count).
 
-    The count is a one-row aggregate joined to every row, so nothing is
-    collected to the driver.
+    Only the row count reaches the driver.
     """
     ranked = dense_row_index(df, order, "_rank")
-    total = ranked.agg(F.count("*").alias("_n"))
-    cut = F.floor(F.col("_n") * F.lit(float(share)))
-    return (ranked.crossJoin(F.broadcast(total))
-            .withColumn(name, F.col("_rank") < cut)
-            .drop("_n"))
+    cut = math.floor(ranked.count() * float(share))
+    return ranked.withColumn(name, F.col("_rank") < F.lit(cut))
 
 
 def sample_negatives(clicks: DataFrame, rate: float, seed: int, label: str = "is_trade") -> DataFrame:

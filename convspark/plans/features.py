@@ -101,11 +101,10 @@ def event_time_parts(spark: SparkSession, data_dir: str, tz: str = "UTC") -> Dat
         F.dayofmonth(local).alias("day"),
         F.unix_date(F.to_date(local)).alias("day_index"),
         F.hour(local).alias("hour"))
-    first = df.agg(F.min("day_index").alias("_first"))
-    return (df.crossJoin(F.broadcast(first))
-            .withColumn("day_hour", ((F.col("day_index") - F.col("_first")) * 24 + F.col("hour"))
-                        .cast("int"))
-            .drop("_first"))
+    # The first day of both files: one value, read on the driver.
+    first = df.agg(F.min("day_index")).first()[0]
+    return df.withColumn("day_hour", ((F.col("day_index") - F.lit(first)) * 24 + F.col("hour"))
+                         .cast("int"))
 
 
 def category_levels(spark: SparkSession, data_dir: str) -> DataFrame:

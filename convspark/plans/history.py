@@ -257,20 +257,21 @@ def trailing_rates(base: DataFrame) -> DataFrame:
     union = reduce(DataFrame.unionByName, states.values())
     # Tiny (key columns x spans x days) and read by every key's join: written once.
     priors = materialize(trailing_priors(union, COHORT, days))
-    first = days.where("labelled").agg(F.min(DAY).alias("_first"))
+    # The first labelled day: one value, read on the driver.
+    first = days.where("labelled").agg(F.min(DAY)).first()[0]
     tables = {}
     for k, st in states.items():
         rated = with_rates(st, priors, [*COHORT, "span"])
         tables[k] = (rated.groupBy("key", DAY).pivot("span", TRAILING_SPANS)
                      .agg(F.first("rate")))
-    out = base.select("instance_id", DAY, *TRAILING_KEYS).crossJoin(F.broadcast(first))
+    out = base.select("instance_id", DAY, *TRAILING_KEYS)
     for k, table in tables.items():
         picked = table.select(F.col("key").alias(k), DAY,
                               *[F.col(str(n)).alias(f"{k}_{n}day_cvr") for n in TRAILING_SPANS])
         out = out.join(picked, [k, DAY], "left")
         for n in TRAILING_SPANS:
             name = f"{k}_{n}day_cvr"
-            early = F.col(DAY) < F.col("_first") + F.lit(n)
+            early = F.lit(first is None) | (F.col(DAY) < F.lit(first) + F.lit(n))
             out = out.withColumn(name, F.when(early | F.col(name).isNull(), F.lit(-1.0))
                                  .otherwise(F.col(name)))
     order = [f"{k}_{n}day_cvr" for k in TRAILING_KEYS for n in TRAILING_SPANS]

@@ -45,9 +45,8 @@ def new_entity_rate(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("distinct_keys"),
         F.sum((F.col("first_day") == F.col("day_index")).cast("bigint")).alias("new_keys"))
     # The first day of the log has no earlier day to compare with.
-    days = per_day.select("day_index").distinct()
-    first_day = days.agg(F.min("day_index").alias("_d0"))
-    return (per_day.crossJoin(F.broadcast(first_day)).where(F.col("day_index") > F.col("_d0"))
+    first_day = per_day.agg(F.min("day_index")).first()[0]
+    return (per_day.where(F.col("day_index") > F.lit(first_day))
             .select(F.date_from_unix_date("day_index").alias("day"), "entity", "distinct_keys",
                     "new_keys", (F.col("new_keys") / F.col("distinct_keys")).alias("share")))
 
@@ -79,9 +78,8 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
     """
     df = click_frame(spark, data_dir, labelled_only=True)
     counts = df.groupBy("item_id").agg(F.count("*").alias("clicks"))
-    total = df.agg(F.count("*").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .where(F.col("clicks") >= F.col("_total") * F.lit(share))
+    total = df.count()
+    return (counts.where(F.col("clicks") >= F.lit(total * share))
             .select("item_id", "clicks"))
 
 
