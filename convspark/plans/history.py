@@ -299,6 +299,30 @@ def expanding_rates_per_click(base: DataFrame) -> DataFrame:
     return per_click(base, expanding_rates(base), {"{k}_cvr_smooth": "rate"})
 
 
+USER_ITEM = ["user_id", "item_id"]
+
+
+def user_item_repeat_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click of both files: how many times its user clicked the same item on
+    earlier days, how many of those clicks converted, and their ratio (NULL
+    without earlier clicks). Only labelled clicks count as history.
+
+    The (user, item) pair is a key like any other: clicks are counted per
+    (pair, day) with map-side partial aggregation, earlier days are summed by a
+    window over at most one row per day, and the totals are joined back to
+    the clicks, so a pair clicked many times is one row per day.
+    """
+    base = history_base(spark, data_dir, keys=USER_ITEM)
+    state = expanding_state(daily_counts(base, USER_ITEM), USER_ITEM)
+    joined = base.join(state.select(*USER_ITEM, DAY, "n_prev", "c_prev"), [*USER_ITEM, DAY], "left")
+    # A click without a user or item has no earlier click of the same pair.
+    n, c = F.coalesce(F.col("n_prev"), F.lit(0)), F.coalesce(F.col("c_prev"), F.lit(0))
+    return joined.select("instance_id",
+                         n.cast("bigint").alias("user_item_prior_clicks"),
+                         c.cast("bigint").alias("user_item_prior_buys"),
+                         F.when(n > 0, c / n).alias("user_item_repeat_rate"))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the count jobs,
 # written as correlated subqueries over labelled clicks.
 
@@ -337,3 +361,21 @@ p AS (SELECT coalesce(try_cast(string_split(item_category_list, ';')[2] AS BIGIN
 SELECT second_cate, property, count(*) AS clicks, count(*) FILTER (WHERE is_trade = 1) AS purchases
 FROM p WHERE property <> '' GROUP BY 1, 2
 """
+
+USER_ITEM_REPEAT_RATE_SQL = """
+WITH b AS (SELECT *, 'train' AS split FROM (SELECT DISTINCT * FROM click_log)
+           UNION ALL BY NAME
+           SELECT *, 'test' AS split, CAST(NULL AS INT) AS is_trade FROM test_clicks),
+x AS (SELECT *, context_timestamp // 86400 AS dd FROM b),
+h AS (SELECT * FROM x WHERE split = 'train'),
+r AS (SELECT instance_id,
+             (SELECT count(*) FROM h WHERE h.user_id = x.user_id AND h.item_id = x.item_id
+                                       AND h.dd < x.dd) AS user_item_prior_clicks,
+             (SELECT count(*) FILTER (WHERE h.is_trade = 1) FROM h
+              WHERE h.user_id = x.user_id AND h.item_id = x.item_id
+                AND h.dd < x.dd) AS user_item_prior_buys
+      FROM x)
+SELECT instance_id, user_item_prior_clicks, user_item_prior_buys,
+       user_item_prior_buys / nullif(user_item_prior_clicks, 0) AS user_item_repeat_rate
+FROM r
+"""

@@ -84,6 +84,33 @@ def approx_heavy_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 
 
+SKEW_COLUMNS = ["shop_id", "item_id", "item_brand_id"]
+
+
+def shop_daily_skew_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per UTC day and key column (shop, item, brand) over the clicks of both
+    files: the key with the most clicks (ties to the smallest key), its clicks,
+    the day's clicks and its share. A share near one third or more marks a key
+    whose joins and groupings need splitting.
+
+    Clicks are counted per (day, column, key) with map-side partial
+    aggregation; the top key per (day, column) is a second partial
+    aggregation, so no task holds a day's clicks or a key's rows.
+    """
+    df = click_frame(spark, data_dir)
+    entries = F.array(*[F.struct(F.lit(c).alias("entity"), F.col(c).cast("bigint").alias("key"))
+                        for c in SKEW_COLUMNS])
+    counts = (df.select("day", F.inline(entries))
+              .groupBy("day", "entity", "key").agg(F.count("*").alias("n")))
+    # Most clicks first, then the smallest key, NULL keys last.
+    order = F.struct(-F.col("n"), F.col("key").isNull(), F.col("key"))
+    top = counts.groupBy("day", "entity").agg(
+        F.min_by("key", order).alias("top_key"),
+        F.max("n").alias("top_clicks"),
+        F.sum("n").alias("clicks"))
+    return top.withColumn("share", F.col("top_clicks") / F.col("clicks"))
+
+
 # Reference SQL (DuckDB, over views named like the tables) for the jobs above.
 
 NEW_ENTITY_RATE_SQL = """
@@ -119,3 +146,18 @@ SELECT item_price_level, user_age_level, count(*) AS clicks,
 FROM (SELECT DISTINCT * FROM click_log)
 GROUP BY 1, 2
 """
+
+SHOP_DAILY_SKEW_REPORT_SQL = """
+WITH b AS (SELECT * FROM (SELECT DISTINCT * FROM click_log)
+           UNION ALL BY NAME SELECT * FROM test_clicks),
+u AS (SELECT context_timestamp // 86400 AS dd, 'shop_id' AS entity, shop_id AS key FROM b
+      UNION ALL SELECT context_timestamp // 86400, 'item_id', item_id FROM b
+      UNION ALL SELECT context_timestamp // 86400, 'item_brand_id', item_brand_id FROM b),
+n AS (SELECT dd, entity, key, count(*) AS n FROM u GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY dd, entity
+                                   ORDER BY n DESC, key ASC NULLS LAST) AS rk,
+             sum(n) OVER (PARTITION BY dd, entity) AS clicks FROM n)
+SELECT DATE '1970-01-01' + CAST(dd AS INT) AS "day", entity, key AS top_key, n AS top_clicks,
+       clicks, n / clicks AS share
+FROM r WHERE rk = 1
+"""
