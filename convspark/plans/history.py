@@ -299,6 +299,24 @@ def expanding_rates_per_click(base: DataFrame) -> DataFrame:
     return per_click(base, expanding_rates(base), {"{k}_cvr_smooth": "rate"})
 
 
+def counts_and_rates_per_click(base: DataFrame) -> DataFrame:
+    """``<k>_I``, ``<k>_buy_count`` (as in ``prior_counts``) and
+    ``<k>_cvr_smooth`` of the five keys for every click of a frame.
+
+    All three come from the same per-(key, day) table, so the daily
+    aggregation and the join back to the clicks run once per key.
+    """
+    seen = F.col("n_prev") > 0
+    tables = {k: t.withColumns({"i_out": F.when(seen, F.col("n_prev")).otherwise(F.lit(-1)),
+                                "c_out": F.when(seen, F.col("c_prev")).otherwise(F.lit(-1))})
+              for k, t in expanding_rates(base).items()}
+    out = per_click(base, tables, {"{k}_I": "i_out", "{k}_buy_count": "c_out",
+                                   "{k}_cvr_smooth": "rate"})
+    return out.select("instance_id",
+                      *[c for k in HISTORY_KEYS for c in (f"{k}_I", f"{k}_buy_count")],
+                      *[f"{k}_cvr_smooth" for k in HISTORY_KEYS])
+
+
 USER_ITEM = ["user_id", "item_id"]
 
 
