@@ -114,3 +114,14 @@ def test_snapshot_merge_is_idempotent(spark, small):
     for k, r in shops.items():
         assert (r["clicks"], r["purchases"]) == (counts.loc[k, "size"], counts.loc[k, "sum"])
     assert os.path.isdir(store)
+
+
+def test_combined_history_block_matches_separate_jobs(spark):
+    from convspark.plans.common import history_base
+    from tests.compare import assert_same
+    base = history_base(spark, data_dir("odd"))
+    combined = history.counts_and_rates_per_click(base)
+    separate = history.prior_counts(base).join(history.expanding_rates_per_click(base),
+                                                "instance_id")
+    assert combined.columns == separate.columns
+    assert_same(combined, (separate.columns, [tuple(r) for r in separate.collect()]))
