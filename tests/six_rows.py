@@ -24,11 +24,11 @@ ROWS = [
 ]
 
 
-def write_folder(spark, folder: str) -> str:
+def write_folder(spark, folder: str, rows=ROWS) -> str:
     """Writes the rows as ``click_log`` and an empty ``test_clicks`` under ``folder``."""
     schema = ", ".join(f"{c} {t}" for c, t in CLICK_SCHEMA) + ", is_trade int"
     records = []
-    for (i, t, u, item, shop, brand, cats, props, query, price, sales, label) in ROWS:
+    for (i, t, u, item, shop, brand, cats, props, query, price, sales, label) in rows:
         values = dict(instance_id=i, item_id=item, item_category_list=cats, item_property_list=props,
                       item_brand_id=brand, item_city_id=1, item_price_level=price,
                       item_sales_level=sales, item_collected_level=3, item_pv_level=4, user_id=u,

@@ -4,8 +4,8 @@ import tempfile
 
 import pytest
 
-from convspark.plans import activity, features, history, vocab
-from tests.six_rows import write_folder
+from convspark.plans import activity, features, history, reports, vocab
+from tests.six_rows import ROWS, write_folder
 
 
 @pytest.fixture(scope="module")
@@ -63,3 +63,33 @@ def test_pair_counts(spark, folder):
     props = {r["property"]: r["occurrences"]
              for r in vocab.query_property_counts(spark, folder).collect()}
     assert props == {"7": 5, "9": 3, "8": 2, "-1": 1, "6": 1}
+
+
+# A seventh made-up click: user 1 returns to item 10 on the 21st, after two
+# clicks on the 18th of which one converted.
+SEVEN = ROWS + [(7, "2024-01-21 10:00:00", 1, 10, 100, 5, "1;11", "7;8", "11:7", 2, 4, 0)]
+
+
+@pytest.fixture(scope="module")
+def seven(spark):
+    return write_folder(spark, tempfile.mkdtemp(prefix="seven-"), SEVEN)
+
+
+def test_user_item_repeat_rate(spark, seven):
+    df = history.user_item_repeat_rate(spark, seven)
+    assert by_id(df, "user_item_prior_clicks") == [0, 0, 0, 0, 0, 0, 2]
+    assert by_id(df, "user_item_prior_buys") == [0, 0, 0, 0, 0, 0, 1]
+    assert by_id(df, "user_item_repeat_rate") == [None] * 6 + [0.5]
+
+
+def test_shop_daily_skew_report(spark, seven):
+    got = {(str(r["day"]), r["entity"]): (r["top_key"], r["top_clicks"], r["clicks"], r["share"])
+           for r in reports.shop_daily_skew_report(spark, seven).collect()}
+    assert got[("2024-01-18", "shop_id")] == (100, 2, 3, pytest.approx(2 / 3))
+    assert got[("2024-01-18", "item_brand_id")] == (5, 2, 3, pytest.approx(2 / 3))
+    # One click each: the smallest key wins the tie.
+    assert got[("2024-01-19", "shop_id")] == (100, 1, 2, 0.5)
+    assert got[("2024-01-19", "item_id")] == (20, 1, 2, 0.5)
+    assert got[("2024-01-19", "item_brand_id")] == (-1, 1, 2, 0.5)
+    assert got[("2024-01-21", "item_id")] == (10, 2, 2, 1.0)
+    assert len(got) == 9
