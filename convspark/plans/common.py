@@ -7,25 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convspark.session import run_folder
+from convspark.session import materialize
 from convspark.sources.tables import (HISTORY_KEYS, all_clicks, labelled_clicks, with_levels,
                                       with_time)
 
 
-def materialize(df: DataFrame) -> DataFrame:
-    """Writes ``df`` as Parquet to a new folder under the shared checkpoint
-    folder and reads it back.
-
-    Used where one input feeds several branches of a plan, so that the scan and
-    the deduplicating shuffle run once, and so that lost executors recompute
-    from the written copy instead of the whole lineage. Parquet keeps the copy
-    columnar: each branch reads only its own columns.
-    """
-    path = run_folder(df.sparkSession, "stage")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def click_frame(spark: SparkSession, data_dir: str, labelled_only: bool = False) -> DataFrame:
     """Distinct clicks (labelled, or labelled and test) with UTC time parts and category levels."""
     clicks = labelled_clicks(spark, data_dir) if labelled_only else all_clicks(spark, data_dir)
