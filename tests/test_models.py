@@ -2,7 +2,6 @@
 loss below the constant predictor, and the autoencoder beating the means."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from convspark.functions.numeric import row_log_loss
