@@ -119,7 +119,8 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
                        block_bytes, bits)
     named = named.withColumns({"_bytes": F.col("_identity.bytes"), "_name": F.col("_identity.name")}
                               ).drop("_identity")
-    groups = (named.groupBy("_bytes", "_name", F.col(key).alias("_key")).count()
+    # Written, so that the rows of a large group can be split among tasks in the join.
+    groups = materialize(named.groupBy("_bytes", "_name", F.col(key).alias("_key")).count()
               .groupBy("_bytes", "_name")
               .agg(F.max(F.struct("_key", "count")).alias("_keep"), F.sum("count").alias("group_size"))
               .select("_bytes", "_name", F.col("_keep._key").alias("keep_id"),

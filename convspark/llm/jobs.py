@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from convspark.llm import (byte_bpe, exact_dedup, mixing, permutation_index, secret_scan, sharding,
+from convspark.llm import (byte_bpe, exact_dedup, mixing, ngram_join, permutation_index, secret_scan, sharding,
                            toxicity, url_filter, warc)
 from convspark.llm.text import table
 from convspark.session import run_folder
@@ -106,18 +106,25 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
                          F.size("toxicity.sentences").alias("n_toxic_sentences"))
 
 
-def tokenize(docs: DataFrame, folder: str | None = None) -> DataFrame:
-    """Ids of each text, counts and digests of the ids and of the text decoded from them.
+def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
+    """Adds the token ``ids`` of each text and the bytes ``decoded`` from them.
 
     ``folder`` holds the rank file; it defaults to the environment's TOKENIZER_DIR.
     """
     path = f"file://{folder or os.environ['TOKENIZER_DIR']}/{RANK_FILE}"
     model = byte_bpe.load_model(docs.sparkSession, path)
-    decoded = byte_bpe.decode(byte_bpe.encode(docs, model), model)
-    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+    return byte_bpe.decode(byte_bpe.encode(docs, model), model)
+
+
+def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers of tokens, and digests of the ids and of the text decoded from them."""
+    coded = encode_documents(table(spark, data_dir, "documents").select("doc_id", "text"))
+    return coded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                           byte_bpe.ids_digest("ids").alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
-def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return tokenize(table(spark, data_dir, "documents").select("doc_id", "text"))
+def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word sequences."""
+    found = ngram_join.near_duplicates(table(spark, data_dir, "documents"), n=3, similarity=0.9)
+    return found.withColumnRenamed("n_ngrams", "n_shingles")

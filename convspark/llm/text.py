@@ -37,3 +37,12 @@ def slices(offsets: np.ndarray, most_bytes: int):
         stop = min(max(stop, start + 1), n)
         yield start, stop
         start = stop
+
+
+def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
+    """Marks a written, narrow table for broadcasting if it has few enough rows.
+
+    Joining whole texts with a short list of ids then needs no shuffle of the
+    texts; a longer list is joined by sorting both sides.
+    """
+    return F.broadcast(rows) if rows.count() <= most_rows else rows

@@ -87,13 +87,14 @@ def _scorer(model: Model) -> Scorer:
     return Scorer(model)
 
 
-def fit(texts: list[str], labels: list[int], steps: int = 200, rate: float = 3.0,
-        shrink: float = 2.0, least_documents: int = 3,
-        clean_weight: float = 5.0) -> Model:
+def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0,
+        shrink: float = 0.5, least_documents: int = 3,
+        clean_weight: float = 3.0) -> Model:
     """Fits the weights by proximal AdaGrad on the documents' log loss, a clean
     document weighing ``clean_weight`` times its share. A weight stays zero unless it gains more than ``shrink``
     misjudged toxic documents, so the many neutral words weigh nothing, however
-    long a sentence is, and none is negative: no word excuses another. Features of fewer than ``least_documents`` documents are left out.
+    long a sentence is, and none is negative: no word excuses another. The words
+    that are left are then fitted again without this pull. Features of fewer than ``least_documents`` documents are left out.
     Without documents of both classes the model scores everything near 0 or 1."""
     y = np.asarray(labels, float)
     if not 0 < y.sum() < len(y):
@@ -124,9 +125,12 @@ def fit(texts: list[str], labels: list[int], steps: int = 200, rate: float = 3.0
 
     w, bias = np.zeros(len(names)), -6.0
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 * clean_weight / (len(y) - y.sum()))
-    squares = np.full(len(w) + 1, 1e-8)
     least_pull = shrink * 0.5 / y.sum()
-    for _ in range(steps):
+    for step in range(2 * steps):
+        if step % steps == 0:
+            squares = np.full(len(w) + 1, 1e-8)
+        if step == steps:  # the words are chosen: now their weights may grow freely
+            pairs, least_pull = pairs[w[pairs[:, 1]] > 0], 0.0
         value = np.bincount(pairs[:, 0], w[pairs[:, 1]], minlength=len(number))
         margin = np.clip(bias + np.add.reduceat(value[word], starts), -40, 40)
         none = np.add.reduceat(np.logaddexp(0.0, margin), first[:-1])
