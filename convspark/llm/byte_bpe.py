@@ -11,6 +11,7 @@ part is encoded alone; decoding maps the pieces' characters back to bytes.
 from __future__ import annotations
 
 import base64
+import gc
 import hashlib
 from array import array
 from functools import lru_cache
@@ -28,8 +29,9 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 #: Parts whose ids a worker remembers; it starts anew when they are so many.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 TEXTS_AT_ONCE = 200
+TOKENS_AT_ONCE = 1 << 18
 
 
 def byte_characters() -> list[str]:
@@ -73,11 +75,12 @@ class Codec:
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=model)
         self.to_chars = dict(enumerate(byte_characters()))
         back = {ord(c): b for b, c in self.to_chars.items()}
-        self.whole, self.bytes = {}, []
-        for i in range(self.pieces.get_piece_size() - 1):
-            token = bytes(back[ord(c)] for c in self.pieces.id_to_piece(i))
-            self.bytes.append(token)
-            self.whole[token] = array("I", [i]).tobytes()
+        tokens = [bytes(back[ord(c)] for c in self.pieces.id_to_piece(i))
+                  for i in range(self.pieces.get_piece_size() - 1)]
+        self.whole = {token: array("I", [i]).tobytes() for i, token in enumerate(tokens)}
+        self.lengths = np.array([len(t) for t in tokens], np.int64)
+        self.starts = np.cumsum(self.lengths) - self.lengths
+        self.bytes = np.frombuffer(b"".join(tokens), np.uint8)
         self.split = regex.compile(SPLIT_PATTERN)
         self.known: dict[str, bytes] = {}
 
@@ -96,19 +99,29 @@ class Codec:
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
+        gc.disable()  # millions of short lists, none in a cycle, would set it off again and again
+        try:
+            return self._encode(texts)
+        finally:
+            gc.enable()
+
+    def _encode(self, texts: list[str | None]) -> list[bytes]:
         out = []
         for first in range(0, len(texts), TEXTS_AT_ONCE):
-            parts = [self.split.findall(t or "") for t in texts[first:first + TEXTS_AT_ONCE]]
+            cut = [self.split.findall(t or "") for t in texts[first:first + TEXTS_AT_ONCE]]
             if len(self.known) > REMEMBERED:
                 self.known.clear()
-            self.learn(set().union(*parts).difference(self.known))
+            self.learn(set().union(*cut).difference(self.known))
             known = self.known
-            out += [b"".join([known[p] for p in own]) for own in parts]
+            out += [b"".join([known[part] for part in own]) for own in cut]
         return out
 
-    def decode(self, ids: list[int]) -> bytes:
-        table = self.bytes
-        return b"".join([table[i] for i in ids])
+    def decode(self, ids: np.ndarray) -> np.ndarray:
+        """The bytes of a run of ids."""
+        sizes = self.lengths[ids]
+        ends = np.cumsum(sizes)
+        shift = np.repeat(self.starts[ids] - (ends - sizes), sizes)
+        return self.bytes[shift + np.arange(len(shift))]
 
 
 @lru_cache(maxsize=2)
@@ -147,7 +160,12 @@ def decode(tokens: DataFrame, model: bytes, ids: str = "ids", name: str = "decod
     @arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
         codec = _codec(model)
-        return pa.array([codec.decode(x or []) for x in lists.to_pylist()], pa.binary())
+        ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+        ends = np.cumsum(codec.lengths[ids]) if len(ids) else ids
+        stops = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
+        data = b"".join([codec.decode(ids[i:i + TOKENS_AT_ONCE]).tobytes()
+                         for i in range(0, len(ids), TOKENS_AT_ONCE)])
+        return pa.array([data[a:b] for a, b in zip(stops[:-1], stops[1:])], pa.binary())
 
     return tokens.withColumn(name, text(F.col(ids)))
 

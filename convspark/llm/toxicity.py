@@ -11,6 +11,7 @@ up with a weight, so a text is searched for those alone.
 from __future__ import annotations
 
 import re
+from array import array
 from bisect import bisect_right
 from collections import defaultdict
 from dataclasses import dataclass
@@ -100,12 +101,12 @@ def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0
     if not 0 < y.sum() < len(y):
         return Model(40.0 if len(y) and y.all() else -40.0, ())
     number: dict[str, int] = {}
-    words, sentences, first = [], [0], [0]
+    words, sentences, first = array("i"), array("i", [0]), [0]
     for text in texts:
         start = 0
         for end in sentence_ends(text):
             found = _WORD.findall(text[start:end].lower()) or [""]
-            words += [number.setdefault(t, len(number)) for t in found]
+            words.extend([number.setdefault(t, len(number)) for t in found])
             sentences.append(len(words))
             start = end
         first.append(len(sentences) - 1)
@@ -114,14 +115,17 @@ def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0
     of_document = np.repeat(np.arange(len(y)), np.diff(first))
     of_sentence = np.repeat(np.arange(len(starts)), np.diff(sentences))
 
-    # Features by word, kept if enough documents hold them.
-    names: dict[str, int] = {}
-    pairs = np.array([(i, names.setdefault(f, len(names)))
-                      for w, i in number.items() for f in word_features(w)])
+    # Only words and prefixes of enough documents become features.
     held = np.unique(of_document[of_sentence] * len(number) + word) % len(number)
-    by_word = np.bincount(held, minlength=len(number))
-    common = np.bincount(pairs[:, 1], by_word[pairs[:, 0]]) >= least_documents
-    pairs = pairs[common[pairs[:, 1]]]
+    in_documents = np.bincount(held, minlength=len(number)).tolist()
+    total: dict[str, int] = defaultdict(int)
+    for w, i in number.items():
+        for f in word_features(w):
+            total[f] += in_documents[i]
+    names = {f: i for i, f in enumerate(f for f, n in total.items() if n >= least_documents)}
+    del total, held
+    pairs = np.array([x for w, i in number.items() for f in word_features(w) if f in names
+                      for x in (i, names[f])], np.int32).reshape(-1, 2)
 
     w, bias = np.zeros(len(names)), -6.0
     share = np.where(y == 1, 0.5 / y.sum(), 0.5 * clean_weight / (len(y) - y.sum()))
@@ -148,7 +152,7 @@ def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0
     return Model(float(bias), tuple(sorted(used)))
 
 
-def training_sample(docs: DataFrame, labels: DataFrame, each: int = 3000,
+def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500,
                     most_chars: int = 50_000, seed: int = 0, key: str = "doc_id",
                     text: str = "text", label: str = "toxic") -> tuple[list[str], list[int]]:
     """Texts and labels of at most ``each`` documents of either class.
