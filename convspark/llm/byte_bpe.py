@@ -29,8 +29,8 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 #: Parts whose ids a worker remembers; it starts anew when they are so many.
-REMEMBERED = 300_000
-TEXTS_AT_ONCE = 200
+REMEMBERED = 200_000
+TEXTS_AT_ONCE = 100
 TOKENS_AT_ONCE = 1 << 18
 
 
@@ -106,15 +106,12 @@ class Codec:
             gc.enable()
 
     def _encode(self, texts: list[str | None]) -> list[bytes]:
-        out = []
-        for first in range(0, len(texts), TEXTS_AT_ONCE):
-            cut = [self.split.findall(t or "") for t in texts[first:first + TEXTS_AT_ONCE]]
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-            self.learn(set().union(*cut).difference(self.known))
-            known = self.known
-            out += [b"".join([known[part] for part in own]) for own in cut]
-        return out
+        parts = [self.split.findall(text or "") for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn(set().union(*parts).difference(self.known))
+        known = self.known
+        return [b"".join([known[part] for part in own]) for own in parts]
 
     def decode(self, ids: np.ndarray) -> np.ndarray:
         """The bytes of a run of ids."""
@@ -144,12 +141,15 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids")
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        found = codec.encode(texts.to_pylist())
-        ends = np.cumsum([0] + [len(x) // 4 for x in found], dtype=np.int64)
-        values = pa.array(np.frombuffer(b"".join(found), "<i4"))
-        return pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), values)
-
+        codec, sizes, values = _codec(model), [0], [np.zeros(0, np.int32)]
+        for first in range(0, len(texts), TEXTS_AT_ONCE):  # keeps few texts as objects
+            found = codec.encode(texts.slice(first, TEXTS_AT_ONCE).to_pylist())
+            sizes += [len(x) // 4 for x in found]
+            values.append(np.frombuffer(b"".join(found), np.int32))
+        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(values))
+
+    # Marked so that Spark runs it once, however often the result is used.
+    ids = ids.asNondeterministic()
     return docs.withColumn(name, ids(F.col(text)))
 
 
