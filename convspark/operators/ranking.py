@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from convspark.session import scratch_dir
 
 _LOW_BITS = 33
+#: Rows that one task sorts at most, unless the caller sets the partitions.
+ROWS_PER_PARTITION = 5_000_000
 
 
 def dense_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
@@ -26,7 +28,8 @@ def dense_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_ind
     """Adds a 0-based position in a total ``order`` (ties must be broken by the caller)."""
     spark = df.sparkSession
     scratch_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                          math.ceil(df.count() / ROWS_PER_PARTITION))
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     # The id is taken once per row; both parts are derived from that one value.
     local = (ranged.withColumn("_mid", F.monotonically_increasing_id())

@@ -20,7 +20,7 @@ from convspark.models.design import (SOURCE_NUMERIC, linear_design, missing_as_n
 from convspark.models.estimators import boosted, label_cast, logistic
 from convspark.models.trees import leaf_table, split_counts
 from convspark.operators import encoders
-from convspark.operators.ranking import first_share, seeded_hash
+from convspark.operators.ranking import first_share, sample_negatives, seeded_hash
 from convspark.plans import history
 from convspark.plans.common import click_frame, history_base, materialize
 from convspark.plans.table import build_feature_table, numeric_features
@@ -51,16 +51,27 @@ def cross_fit(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, k: int
               seed: int = SEED, columns: Sequence[str] = SOURCE_NUMERIC, estimator=None,
               linear: bool = True, rate: float = 1.0) -> DataFrame:
     """Out-of-fold and in-fold scores of training rows and median fold scores
-    of holdout rows (L2 logistic regression unless another fitter is given)."""
+    of holdout rows (L2 logistic regression unless another fitter is given).
+
+    With a ``rate`` below 1 only that share of the negatives is trained on, and
+    holdout scores are recalibrated to the true share of purchases."""
     design = _labelled_design(spark, data_dir, holdout, columns, k, seed, linear)
+    if rate < 1:
+        design = materialize(design)
+        train = design.where(F.col("split") == TRAIN)
+        negatives = sample_negatives(train, rate, seed).withColumn("_kept", F.lit(True))
+        design = design.join(negatives, "instance_id", "left").where(
+            (F.col("split") != TRAIN) | (F.col("is_trade") == 1) | F.col("_kept")).drop("_kept")
     scored, _ = run_cross_fit(design, estimator or logistic(), k, rate=rate)
     return scored.select("instance_id", "split", "score", "in_fold_score")
 
 
 def logistic_model(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT,
-                   c: float = 1.2) -> DataFrame:
-    """Cross-fitted L2 logistic regression (C 1.2); scores of the holdout day."""
-    df = cross_fit(spark, data_dir, holdout, estimator=logistic(c))
+                   c: float = 1.2, rate: float = 1.0) -> DataFrame:
+    """Cross-fitted L2 logistic regression (C 1.2); scores of the holdout day.
+
+    ``rate`` 0.75 is the online form: negatives are sampled before training."""
+    df = cross_fit(spark, data_dir, holdout, estimator=logistic(c), rate=rate)
     return df.where(F.col("split") == "holdout").select("instance_id", "score")
 
 

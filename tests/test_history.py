@@ -7,6 +7,7 @@ import tempfile
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from convspark.plans import history
 from tests import brute
@@ -125,3 +126,16 @@ def test_combined_history_block_matches_separate_jobs(spark):
                                                 "instance_id")
     assert combined.columns == separate.columns
     assert_same(combined, (separate.columns, [tuple(r) for r in separate.collect()]))
+
+
+def test_snapshot_merges_a_late_day(spark, small, tmp_path):
+    from convspark.plans.common import click_frame
+    from convspark.sources.snapshot import merge_all
+    clicks = click_frame(spark, small, labelled_only=True)
+    days = sorted(r["day"] for r in clicks.select("day").distinct().collect())
+    keys = ["shop_id", "item_id"]
+    late = str(tmp_path / "late")
+    merge_all(spark, late, clicks.where(F.col("day") != days[1]), keys)
+    got = merge_all(spark, late, clicks, keys)
+    want = merge_all(spark, str(tmp_path / "whole"), clicks, keys)
+    assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))

@@ -2,6 +2,7 @@
 loss below the constant predictor, and the autoencoder beating the means."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from convspark.functions.numeric import row_log_loss
@@ -36,13 +37,26 @@ def test_logistic_cross_fit(spark):
     assert loss < constant_loss(hold, rate)
 
 
-def test_autoencoder_beats_column_means(spark):
+def test_online_logistic_is_recalibrated(spark):
+    path = data_dir("sf0.01")
+    out = models.logistic_model(spark, path, rate=0.75)
+    labels = spark.read.parquet(f"{path}/click_log.parquet").select(
+        "instance_id", "is_trade").dropDuplicates(["instance_id"])
+    hold = out.join(labels, "instance_id")
+    mean, rate = hold.select(F.avg("score"), F.avg("is_trade")).first()
+    assert 0.5 * rate < mean < 2 * rate
+    loss = hold.select(F.avg(row_log_loss(F.col("score"), F.col("is_trade")))).first()[0]
+    assert loss < constant_loss(hold, 0.5)
+
+
+@pytest.mark.parametrize("partitions", [4, 600])
+def test_autoencoder_beats_column_means(spark, partitions):
     rng = np.random.default_rng(1)
     t = rng.uniform(0, 1, 4000)
     cols = np.column_stack([t, t ** 2, 1 - t, 0.5 * t + 0.2, rng.uniform(0, 1, 4000) * 0.1])
     names = [f"x{i}" for i in range(5)]
     df = spark.createDataFrame([tuple(map(float, r)) for r in cols], ", ".join(
-        f"{n} double" for n in names)).repartition(4)
+        f"{n} double" for n in names)).repartition(partitions)
     params = autoencoder.fit(df, names, batches=1500, rounds=5)
     err = df.select(F.avg(autoencoder.reconstruction_error(params, df, names))).first()[0]
     base = float(np.sum(cols.var(axis=0)))
