@@ -29,7 +29,7 @@ from sentencepiece import sentencepiece_model_pb2 as model_pb2
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 #: Parts whose ids a worker remembers; it starts anew when they are so many.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 TEXTS_AT_ONCE = 100
 TOKENS_AT_ONCE = 1 << 18
 
@@ -132,6 +132,24 @@ def load_model(spark: SparkSession, path: str) -> bytes:
     return sentencepiece_model(read_ranks(text))
 
 
+def _encoded(codec: Codec, texts: pa.Array) -> pa.ListArray:
+    sizes, values = [0], [np.zeros(0, np.int32)]
+    for first in range(0, len(texts), TEXTS_AT_ONCE):  # keeps few texts as objects
+        found = codec.encode(texts.slice(first, TEXTS_AT_ONCE).to_pylist())
+        sizes += [len(x) // 4 for x in found]
+        values.append(np.frombuffer(b"".join(found), np.int32))
+    return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(values))
+
+
+def _decoded(codec: Codec, lists: pa.ListArray) -> pa.Array:
+    ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
+    ends = np.concatenate([[0], np.cumsum(codec.lengths[ids])])
+    stops = ends[np.concatenate([[0], np.cumsum(sizes)])]
+    data = b"".join([codec.decode(ids[i:i + TOKENS_AT_ONCE]).tobytes()
+                     for i in range(0, len(ids), TOKENS_AT_ONCE)])
+    return pa.array([data[a:b] for a, b in zip(stops[:-1], stops[1:])], pa.binary())
+
+
 def encode(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids") -> DataFrame:
     """Adds the token ids of each whole text, without special tokens.
 
@@ -141,15 +159,8 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids")
 
     @arrow_udf("array<int>")
     def ids(texts: pa.Array) -> pa.Array:
-        codec, sizes, values = _codec(model), [0], [np.zeros(0, np.int32)]
-        for first in range(0, len(texts), TEXTS_AT_ONCE):  # keeps few texts as objects
-            found = codec.encode(texts.slice(first, TEXTS_AT_ONCE).to_pylist())
-            sizes += [len(x) // 4 for x in found]
-            values.append(np.frombuffer(b"".join(found), np.int32))
-        return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(values))
-
-    # Marked so that Spark runs it once, however often the result is used.
-    ids = ids.asNondeterministic()
+        return _encoded(_codec(model), texts)
+
     return docs.withColumn(name, ids(F.col(text)))
 
 
@@ -159,17 +170,24 @@ def decode(tokens: DataFrame, model: bytes, ids: str = "ids", name: str = "decod
 
     @arrow_udf("binary")
     def text(lists: pa.Array) -> pa.Array:
-        codec = _codec(model)
-        ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
-        ends = np.cumsum(codec.lengths[ids]) if len(ids) else ids
-        stops = np.concatenate([[0], ends])[np.concatenate([[0], np.cumsum(sizes)])]
-        data = b"".join([codec.decode(ids[i:i + TOKENS_AT_ONCE]).tobytes()
-                         for i in range(0, len(ids), TOKENS_AT_ONCE)])
-        return pa.array([data[a:b] for a, b in zip(stops[:-1], stops[1:])], pa.binary())
+        return _decoded(_codec(model), lists)
 
     return tokens.withColumn(name, text(F.col(ids)))
 
 
+def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text", ids: str = "ids",
+                      decoded: str = "decoded") -> DataFrame:
+    """``encode`` and ``decode`` in one pass, so a task has one worker with the model."""
+
+    @arrow_udf("ids array<int>, decoded binary")
+    def both(texts: pa.Array) -> pa.Array:
+        found = _encoded(_codec(model), texts)
+        return pa.StructArray.from_arrays([found, _decoded(_codec(model), found)], ["ids", "decoded"])
+
+    return docs.withColumn("_coded", both(F.col(text))).withColumns(
+        {ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")
+
+
 def ids_digest(ids: str) -> F.Column:
     """SHA-256 of the ids as little-endian unsigned 32-bit integers, in lower-case hex."""
     @arrow_udf("string")

@@ -113,7 +113,7 @@ def encode_documents(docs: DataFrame, folder: str | None = None) -> DataFrame:
     """
     path = f"file://{folder or os.environ['TOKENIZER_DIR']}/{RANK_FILE}"
     model = byte_bpe.load_model(docs.sparkSession, path)
-    return byte_bpe.decode(byte_bpe.encode(docs, model), model)
+    return byte_bpe.encode_and_decode(docs, model)
 
 
 def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
