@@ -21,9 +21,10 @@ from convspark.models.estimators import boosted, label_cast, logistic
 from convspark.models.trees import leaf_table, split_counts
 from convspark.operators import encoders
 from convspark.operators.ranking import first_share, sample_negatives, seeded_hash
+from convspark.operators.scores import hard_examples
 from convspark.plans import history
 from convspark.plans.common import click_frame, history_base, materialize
-from convspark.plans.table import build_feature_table, numeric_features
+from convspark.plans.table import build_feature_table, model_features
 from convspark.session import run_folder
 from convspark.sources.predictions import read_predictions, write_predictions
 from convspark.sources.tables import TEST, TRAIN
@@ -94,7 +95,7 @@ def feature_importance(spark: SparkSession, data_dir: str, holdout: str = HOLDOU
     last = K - 1
     model = boosted(preset)(train.where(F.col("fold") != last), last,
                             train.where(F.col("fold") == last))
-    return split_counts(spark, model.gbt, SOURCE_NUMERIC)
+    return split_counts(spark, model, SOURCE_NUMERIC)
 
 
 def _leaf_model(design: DataFrame, trees: int = 27, depth: int = 6, step: float = 0.1):
@@ -158,8 +159,8 @@ def offline_validation_run(spark: SparkSession, data_dir: str, holdout: str = HO
     fold scores."""
     table = _history_design(spark, data_dir)
     hday = F.unix_date(F.to_date(F.lit(holdout)))
-    cols = numeric_features(table)
-    df = (table.where(F.col("split") == TRAIN)
+    cols = model_features(table)
+    df = (table.where((F.col("split") == TRAIN) & (F.col("day_index") <= hday))
           .withColumn("split", F.when(F.col("day_index") < hday, F.lit(TRAIN))
                       .otherwise(F.lit("holdout")))
           .withColumn("fold", F.pmod(seeded_hash(SEED, "instance_id"), F.lit(K)).cast("int")))
@@ -171,17 +172,12 @@ def offline_validation_run(spark: SparkSession, data_dir: str, holdout: str = HO
             .groupBy("split").agg(F.count("*").alias("rows"), F.avg("loss").alias("log_loss")))
 
 
-def _fit_all(design: DataFrame, preset: str = "leaf", rounds: int = 40):
-    return boosted(preset, early_stop=False, max_rounds=rounds)(
-        design.where(F.col("split") == TRAIN), 0, None)
-
-
 def online_submission(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Boosted trees trained on all labelled days of the feature table; one
     probability per test click, written as a submission and read back."""
     table = _history_design(spark, data_dir)
-    design = tree_design(label_cast(table), numeric_features(table))
-    model = _fit_all(design)
+    design = tree_design(label_cast(table), model_features(table))
+    model = boosted()(design.where(F.col("split") == TRAIN), 0, None)
     scored = model.transform(design.where(F.col("split") == TEST)).select(
         "instance_id", positive_probability("probability").alias("predicted_score"))
     path = write_predictions(scored, folder or run_folder(spark, "submission"))
@@ -203,8 +199,8 @@ def cascade_submission(spark: SparkSession, data_dir: str, c: float = 0.5, q: fl
     s1 = stage1.transform(x).withColumn("s1", positive_probability("probability")) \
         .drop("probability", "rawPrediction", "prediction")
     train1 = s1.where(F.col("split") == TRAIN)
-    hard = encoders_hard(train1)
-    stage2 = boosted("level", early_stop=False, max_rounds=20)(
+    hard = hard_examples(train1, share, score="s1")
+    stage2 = boosted("level")(
         hard.drop("features").withColumnRenamed("tree_features", "features"), 0, None)
     tests = s1.where(F.col("split") == TEST)
     routed = first_share(tests, [F.col("s1").asc_nulls_last(), F.col("instance_id")], q, "keep1")
@@ -218,12 +214,6 @@ def cascade_submission(spark: SparkSession, data_dir: str, c: float = 0.5, q: fl
     return out
 
 
-def encoders_hard(train: DataFrame, share: float = 0.65) -> DataFrame:
-    """Labelled rows minus the negatives among the lowest-scoring share."""
-    marked = first_share(train, [F.col("s1").asc_nulls_last(), F.col("instance_id")], share)
-    return marked.where(~F.col("in_share") | (F.col("is_trade") == 1)).drop("in_share", "_rank")
-
-
 def returning_user_restack(spark: SparkSession, data_dir: str, c: float = 12.0) -> DataFrame:
     """Clicks of users with earlier clicks are rescored by logistic regression
     on the user's smoothed rate, purchase count and the first model's score;
