@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from convspark.llm import (byte_bpe, exact_dedup, mixing, ngram_join, permutation_index, secret_scan, sharding,
                            toxicity, url_filter, warc)
 from convspark.llm.text import table
-from convspark.session import run_folder
+from convspark.session import materialize, run_folder
 
 # Sites that are allowed or blocked whatever their words.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block",
@@ -70,13 +70,14 @@ def archive_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Writes all pages as web archives and reads the captures back."""
     path = run_folder(spark, "warc")
     warc.write_warc(table(spark, data_dir, "pages"), path)
-    captures = warc.read_captures(spark, path)
-    page = F.col("metadata")["page_id"].cast("long")
-    holders = captures.where("record_type = 'response'").select(
-        F.col("record_id").alias("refers_to"), page.alias("_holder")).distinct()
-    return captures.join(holders, "refers_to", "left").select(
-        page.alias("page_id"), "payload_bytes", "payload_digest", "record_type",
-        F.col("_holder").alias("refers_to"))
+    captures = materialize(warc.read_captures(spark, path).select(
+        F.col("metadata")["page_id"].cast("long").alias("page_id"), "payload_bytes", "payload_digest",
+        "record_type", "record_id", F.col("refers_to").alias("_response")))
+    # Written, so that the many revisits of one response can be split among tasks in the join.
+    holders = materialize(captures.where("record_type = 'response'").select(
+        F.col("record_id").alias("_response"), F.col("page_id").alias("refers_to")).distinct())
+    return captures.join(holders, "_response", "left").select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
 def find_copies(spark: SparkSession, data_dir: str) -> DataFrame:
