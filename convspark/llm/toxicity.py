@@ -1,11 +1,13 @@
 """Toxicity by multiple-instance learning: documents are labelled, sentences are scored.
 
-A sentence's probability is a logistic function of the weights of its words; a
-document is toxic if any sentence is, so its score is the noisy-or of its
-sentences. Only document labels are needed to fit the weights, and the fitted
-model still says which sentences gave offence. A word counts by itself and by
-its first letters, which catches inflected and compounded forms. Few words end
-up with a weight, so a text is searched for those alone.
+A sentence's probability is a logistic function of the weights of its different
+words; a document is toxic if any sentence is, so its score is the noisy-or of its
+sentences. In a long text many slight suspicions would add up to certainty, so
+sentences that aren't clearly toxic count only as far as there are more of them
+than in clean text of that length. Only document labels are needed to fit the
+weights, and the fitted model still says which sentences gave offence. A word
+counts by itself and by its first letters, which catches inflected and compounded
+forms. Few words end up with a weight, so a text is searched for those alone.
 """
 
 from __future__ import annotations
@@ -20,11 +22,17 @@ from functools import lru_cache
 import ahocorasick
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from convspark.session import materialize
+
 PREFIXES = (4, 5, 6)
+#: Sentences less likely toxic than the first don't add to a document's score;
+#: those from the second up always do.
+FLOOR, SURE = 0.01, 0.9
+_FLOOR, _SURE = (float(np.log(p / (1 - p))) for p in (FLOOR, SURE))
 _WORD = re.compile(r"[^\W_]+")
 _END = re.compile(r"[.!?\n]+\s*")
 
@@ -35,10 +43,19 @@ def word_features(word: str) -> list[str]:
 
 @dataclass(frozen=True)
 class Model:
-    """``bias`` of a sentence and the weight of each feature."""
+    """``bias`` of a sentence and the weight of each feature; what a sentence of clean
+    text adds by weak signs (see ``weak_signs``), and the square of it, on average."""
 
     bias: float
     weights: tuple[tuple[str, float], ...]
+    noise: float = 0.0
+    noise_square: float = 0.0
+
+
+def weak_signs(margins: np.ndarray) -> np.ndarray:
+    """What sentences of a probability from ``FLOOR`` to ``SURE`` add to the noisy-or's
+    exponent; 0 for all others."""
+    return np.where((margins >= _FLOOR) & (margins < _SURE), np.logaddexp(0.0, margins), 0.0)
 
 
 def sentence_ends(text: str) -> list[int]:
@@ -51,7 +68,7 @@ class Scorer:
     """Finds the weighted words of a text; a worker keeps it between batches."""
 
     def __init__(self, model: Model):
-        self.bias, self.weights = model.bias, dict(model.weights)
+        self.model, self.bias, self.weights = model, model.bias, dict(model.weights)
         self.stems = ahocorasick.Automaton()
         for feature in self.weights:
             stem = feature.rstrip("*")
@@ -63,23 +80,26 @@ class Scorer:
         return sum(self.weights.get(f, 0.0) for f in word_features(word))
 
     def score(self, text: str) -> tuple[float, dict[int, float], list[int]]:
-        """The noisy-or of all sentences; the margins of those that hold weighted
-        words, by their number; where the sentences end."""
+        """The noisy-or of the sentences, weak signs less what clean text of as many
+        sentences holds (three standard deviations above the mean); the margins of
+        those that hold weighted words, by their number; where the sentences end."""
         ends, low = sentence_ends(text), text.lower()
         starts = set()
         if self.weights:
             starts = {last - n + 1 for last, n in self.stems.iter(low)}
-        sums: dict[int, float] = defaultdict(float)
+        words: dict[int, set[str]] = defaultdict(set)
         if starts:
             low_ends = ends if len(low) == len(text) else sentence_ends(low)
             for i in starts:
                 if i == 0 or not low[i - 1].isalnum():
                     found = _WORD.match(low, i)
                     if found:
-                        sums[bisect_right(low_ends, i)] += self.word(found[0])
-        margins = {i: self.bias + v for i, v in sums.items()}
-        none = (len(ends) - len(margins)) * np.logaddexp(0.0, self.bias)
-        none += sum(np.logaddexp(0.0, m) for m in margins.values())
+                        words[bisect_right(low_ends, i)].add(found[0])
+        margins = {i: self.bias + sum(map(self.word, sorted(own))) for i, own in words.items()}
+        held, n = np.array([*margins.values(), self.bias]), len(ends)
+        times = np.append(np.ones(len(margins)), n - len(margins))
+        weak = times @ weak_signs(held) - n * self.model.noise - 3 * np.sqrt(n * self.model.noise_square)
+        none = times @ np.where(held >= _SURE, np.logaddexp(0.0, held), 0.0) + max(weak, 0.0)
         return float(-np.expm1(-none)), margins, ends
 
 
@@ -89,7 +109,7 @@ def _scorer(model: Model) -> Scorer:
 
 
 def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0,
-        shrink: float = 0.5, least_documents: int = 3,
+        shrink: float = 1.0, least_documents: int = 3,
         clean_weight: float = 3.0) -> Model:
     """Fits the weights by proximal AdaGrad on the documents' log loss, a clean
     document weighing ``clean_weight`` times its share. A weight stays zero unless it gains more than ``shrink``
@@ -105,7 +125,7 @@ def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0
     for text in texts:
         start = 0
         for end in sentence_ends(text):
-            found = _WORD.findall(text[start:end].lower()) or [""]
+            found = dict.fromkeys(_WORD.findall(text[start:end].lower())) or [""]
             words.extend([number.setdefault(t, len(number)) for t in found])
             sentences.append(len(words))
             start = end
@@ -149,29 +169,40 @@ def fit(texts: list[str], labels: list[int], steps: int = 100, rate: float = 3.0
         w, bias = w - pace[:-1] * g[:-1], bias - pace[-1] * g[-1]
         w = np.maximum(w - pace[:-1] * least_pull, 0.0)
     used = [(name, round(float(w[i]), 4)) for name, i in names.items() if w[i]]
-    return Model(float(bias), tuple(sorted(used)))
+    value = np.bincount(pairs[:, 0], w[pairs[:, 1]], minlength=len(number))
+    weak = weak_signs(bias + np.add.reduceat(value[word], starts))[y[of_document] == 0]
+    return Model(float(bias), tuple(sorted(used)), float(weak.mean()), float((weak * weak).mean()))
 
 
 def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500,
-                    most_chars: int = 50_000, seed: int = 0, key: str = "doc_id",
+                    most_chars: int = 20_000_000, seed: int = 0, key: str = "doc_id",
                     text: str = "text", label: str = "toxic") -> tuple[list[str], list[int]]:
     """Texts and labels of at most ``each`` documents of either class.
 
-    They are picked by a seeded hash of the id among the labelled ids; of those,
-    texts over ``most_chars`` are left out, so the sample fits on one machine
-    whatever the size of the corpus. Ids labelled both ways count as toxic; null
-    ids and labels are left out.
+    They are picked by a seeded hash of the id among the labelled ids, long texts
+    like short ones. Each class ends when its texts reach half of ``most_chars``,
+    within a text if need be, so the sample fits on one machine whatever the size
+    of the corpus. Ids labelled both ways count as toxic; null ids, labels and
+    texts are left out.
     """
     known = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
              .groupBy(F.col(key).alias("_key")).agg(F.max(label).cast("int").alias("_label"))
              .withColumn("_order", F.xxhash64(F.lit(seed), "_key")))
     picked = [known.where(F.col("_label") == c).orderBy("_order", "_key").limit(each)
               for c in (0, 1)]
-    ids = picked[0].unionByName(picked[1]).select("_key", "_label")
-    rows = (docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
-            .where(F.length("_text") <= most_chars)
-            .join(F.broadcast(ids), "_key")  # 2 * each rows at most
-            .dropDuplicates(["_key"]).orderBy("_key").collect())
+    ids = picked[0].unionByName(picked[1])
+    found = materialize(
+        docs.select(F.col(key).alias("_key"), F.col(text).alias("_text"))
+        .where(F.col("_text").isNotNull())
+        .join(F.broadcast(ids), "_key")  # 2 * each rows at most
+        .dropDuplicates(["_key"]))
+    earlier = (Window.partitionBy("_label").orderBy("_order", "_key")
+               .rowsBetween(Window.unboundedPreceding, -1))
+    room = F.lit(most_chars // 2) - F.coalesce(F.sum("_size").over(earlier), F.lit(0))
+    rooms = (found.select("_key", "_label", "_order", F.length("_text").alias("_size"))
+             .select("_key", room.alias("_room")).where("_room > 0"))
+    rows = (found.join(F.broadcast(rooms), "_key").orderBy("_key")
+            .select("_label", F.expr("substring(_text, 1, int(_room))").alias("_text")).collect())
     return [r["_text"] for r in rows], [r["_label"] for r in rows]
 
 

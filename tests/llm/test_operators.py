@@ -57,3 +57,28 @@ def test_toxic_sentences_are_found(spark):
     bad, good, none = toxicity.score_documents(docs, model).collect()
     assert bad.toxicity.score > 0.7 > 0.3 > max(good.toxicity.score, none.toxicity.score)
     assert [bad.text[s.start:s.end].strip() for s in bad.toxicity.sentences] == ["You zorgling!"]
+
+
+def test_long_clean_texts_are_not_toxic(spark, data_root):
+    """Clean texts whose labels were not learnt, joined to texts of up to a million characters."""
+    docs, labels = (spark.read.parquet(os.path.join(data_root, "sf0.1", f"{name}.parquet"))
+                    for name in ("documents", "labels"))
+    scorer = toxicity.Scorer(jobs.fit_toxicity(docs, labels))
+    held = docs.join(labels.where(jobs.is_held_out()), "doc_id").where("text is not null").orderBy("doc_id")
+    texts = {c: [r.text for r in held.where(F.col("toxic") == c).collect()] for c in (0, 1)}
+    whole = "\n".join(texts[0])
+    for size in (200_000, 1_000_000):
+        parts = [whole[i:i + size] for i in range(0, len(whole) - size + 1, size)]
+        assert parts and all(scorer.score(t)[0] < 0.7 for t in parts)
+    assert np.mean([scorer.score(t)[0] >= 0.7 for t in texts[1]]) > 0.8
+    assert np.mean([scorer.score(t)[0] >= 0.7 for t in texts[0]]) < 0.01
+
+
+def test_long_texts_are_learnt_from(spark):
+    """Made-up texts; the sample is bounded by its total size."""
+    docs = spark.createDataFrame([(i, "word " * 20_000) for i in range(8)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    texts, known = toxicity.training_sample(docs, labels)
+    assert sorted(known) == [0] * 4 + [1] * 4 and {len(t) for t in texts} == {100_000}
+    texts, known = toxicity.training_sample(docs, labels, most_chars=300_000)
+    assert sorted(zip(known, map(len, texts))) == [(0, 50_000), (0, 100_000), (1, 50_000), (1, 100_000)]
