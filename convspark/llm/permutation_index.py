@@ -32,15 +32,24 @@ def usable(vector: Column) -> Column:
 
 def choose_pivots(vectors: DataFrame, count: int = 128, seed: int = 0,
                   vector: str = "embedding") -> np.ndarray:
-    """At most ``count`` different vectors, picked by a seeded hash, as unit rows.
-    They all have the length that most of the picked ones have."""
+    """At most ``count`` different vectors as unit rows, all of the length that most have.
+
+    Of eight times as many, picked by a seeded hash, each next pivot is the one
+    farthest from those before, so a dense group of vectors gets few of them.
+    """
     rows = (vectors.select(F.col(vector).cast("array<double>").alias("v"))
             .groupBy(F.xxhash64(F.lit(seed), "v").alias("h")).agg(F.min("v").alias("v"))
-            .orderBy("h").limit(count).collect())
+            .orderBy("h").limit(8 * count).collect())
     lengths = [len(r["v"]) for r in rows]
     usual = max(sorted(set(lengths)), key=lengths.count, default=0)
-    pivots = np.array([r["v"] for r in rows if len(r["v"]) == usual], float).reshape(-1, usual)
-    return pivots / np.linalg.norm(pivots, axis=1, keepdims=True)
+    unit = np.array([r["v"] for r in rows if len(r["v"]) == usual], float).reshape(-1, usual)
+    unit /= np.linalg.norm(unit, axis=1, keepdims=True)
+    chosen, nearest_chosen = [], np.full(len(unit), -np.inf)
+    for _ in range(min(count, len(unit))):
+        chosen.append(int(np.argmin(nearest_chosen)))
+        nearest_chosen = np.maximum(nearest_chosen, unit @ unit[chosen[-1]])
+        nearest_chosen[chosen[-1]] = np.inf
+    return unit[chosen]
 
 
 def _blocks(rows: int, width: int, key: str, vector: str):
@@ -111,7 +120,7 @@ def search_block(ids, vectors, query_ids, queries, pivots, k, first, share, leas
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 128, first: int = 32,
-            share: float = 0.15, least: int = 256, seed: int = 0, key: str = "vec_id",
+            share: float = 0.3, least: int = 1024, seed: int = 0, key: str = "vec_id",
             vector: str = "embedding") -> DataFrame:
     """The ``k`` nearest vectors of each query by cosine: ``query_id``, ``rank`` (from 1), ``key``,
     ``score``. Ties go to the smaller id.

@@ -34,7 +34,9 @@ def got(df, *cols):
     return sorted((tuple(r[c] for c in cols) for r in df.collect()), key=str)
 
 
-def test_nearest_vectors_reach_the_recall(spark, folder):
+@pytest.mark.parametrize("size", ["sf0.001", "odd", "sf0.1"])
+def test_nearest_vectors_reach_the_recall(spark, data_root, size):
+    folder = os.path.join(data_root, size)
     data = rows(folder, "select vec_id, embedding from '@embeddings.parquet'")
     good = {}
     for i, v in data:

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from convspark.llm import byte_bpe, exact_dedup, jobs, mixing, toxicity, url_filter
+from convspark.llm import byte_bpe, exact_dedup, jobs, mixing, permutation_index, toxicity, url_filter
 
 
 def test_tokens_round_trip(spark):
@@ -82,3 +82,17 @@ def test_long_texts_are_learnt_from(spark):
     assert sorted(known) == [0] * 4 + [1] * 4 and {len(t) for t in texts} == {100_000}
     texts, known = toxicity.training_sample(docs, labels, most_chars=300_000)
     assert sorted(zip(known, map(len, texts))) == [(0, 50_000), (0, 100_000), (1, 50_000), (1, 100_000)]
+
+
+def test_neighbours_beside_a_dense_group(spark):
+    """Made-up vectors, a third of them around one point; the others are asked for."""
+    rng = np.random.default_rng(0)
+    data = rng.normal(size=(16_384, 64))
+    dense = np.arange(len(data)) % 3 == 0
+    data[dense] = data[0] + 0.3 * rng.normal(size=(dense.sum(), 64))
+    vectors = spark.createDataFrame(list(enumerate(data.tolist())), "vec_id long, embedding array<double>")
+    found = permutation_index.nearest(vectors, vectors.where("vec_id % 150 = 1"), k=5).collect()
+    unit = data / np.linalg.norm(data, axis=1, keepdims=True)
+    asked = range(1, len(data), 150)
+    true = {(q, i) for q in asked for i in np.argsort(-(unit @ unit[q]))[1:6]}
+    assert len(found) == len(true) and len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(true)
