@@ -126,6 +126,6 @@ def tokenize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def link_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Groups of documents that share nine tenths of their three-word sequences."""
+    """Groups of documents that share nine tenths of their three-word sequences, and each one's links."""
     found = ngram_join.near_duplicates(table(spark, data_dir, "documents"), n=3, similarity=0.9)
     return found.withColumnRenamed("n_ngrams", "n_shingles")

@@ -15,9 +15,10 @@ out at once. What remains:
 4. In a family, nodes are compared in order of size. The length filter, a
    positional filter (n-grams before the first shared one match nothing) and a
    suffix filter (counts of hashes by range bound the overlap) leave few pairs
-   to verify, and nodes that are linked already are not compared again. Only
-   the links that join two groups are returned, so a group of any size gives
-   fewer links than it has nodes.
+   to verify. Each of them is verified and counted for both nodes; where only
+   the groups are asked for, nodes that are linked already are not compared
+   again. Only the links that join two groups are returned, so a group of any
+   size gives fewer links than it has nodes.
 
 A family too large for one task is cut into blocks, and each pair of blocks is
 compared in a task of its own.
@@ -101,40 +102,76 @@ def _families(signatures: DataFrame, nodes: DataFrame, permille: int) -> DataFra
     return members.join(lists.select("node", "alone").distinct(), "node")
 
 
-def link_sets(sets: list[np.ndarray], alone: np.ndarray, block: np.ndarray,
-              permille: int) -> list[tuple[int, int]]:
-    """Links that connect all similar sets, as pairs of positions.
+def _candidates(sets: list[np.ndarray], alone: np.ndarray, block: np.ndarray, across: bool,
+                permille: int, group: np.ndarray | None = None) -> Iterator[tuple[int, np.ndarray]]:
+    """Each position with those of smaller or equal sets that may be similar.
 
-    Pairs within one block are left out where there are two blocks: another
-    task has them.
+    ``across`` leaves out pairs within one block: another task has them.
+    ``group`` leaves out pairs of one group, as it stands when they are asked for.
     """
     size = np.array([len(s) for s in sets])
     order = np.argsort(size, kind="stable")
-    group = np.arange(len(sets))
     counts = np.array([np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=_RANGES)
                        for s in sets], np.int32).reshape(-1, _RANGES)
-    two = len(np.unique(block)) > 1
-    sizes, links = size[order], []
+    sizes = size[order]
     for at, x in enumerate(order):
         near = order[np.searchsorted(sizes, -(-permille * size[x] // 1000)):at]  # length filter
-        near = near[group[near] != group[x]]
-        if two:
+        if group is not None:
+            near = near[group[near] != group[x]]
+        if across:
             near = near[block[near] != block[x]]
         least = -(-permille * (size[near] + size[x]) // (1000 + permille))
         keep = np.minimum(size[near] - alone[near], size[x] - alone[x]) >= least  # positional filter
         near, least = near[keep], least[keep]
         near = near[np.minimum(counts[near], counts[x]).sum(axis=1) >= least]  # suffix filter
+        if len(near):
+            yield int(x), near
+
+
+def link_sets(sets: list[np.ndarray], alone: np.ndarray, block: np.ndarray, across: bool,
+              permille: int) -> list[tuple[int, int]]:
+    """Links that connect all similar sets, as pairs of positions."""
+    group, links = np.arange(len(sets)), []
+    for x, near in _candidates(sets, alone, block, across, permille, group):
         for y in near[::-1]:
             if group[y] != group[x]:
                 both = len(np.intersect1d(sets[x], sets[y], assume_unique=True))
-                if 1000 * both >= permille * (size[x] + size[y] - both):
-                    links.append((int(x), int(y)))
+                if 1000 * both >= permille * (len(sets[x]) + len(sets[y]) - both):
+                    links.append((x, int(y)))
                     group[group == group[y]] = group[x]
     return links
 
 
-def _links(docs: DataFrame, members: DataFrame, n: int, permille: int) -> DataFrame:
-    """The links between nodes, ``a`` and ``b``. ``members`` names each node's text."""
+def count_links(sets: list[np.ndarray], alone: np.ndarray, block: np.ndarray, across: bool,
+                permille: int, copies: np.ndarray) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """Links that connect all similar sets, and how many texts each set is similar
+    to, where ``copies`` texts have a set. Every candidate pair is verified."""
+    size = np.array([len(s) for s in sets])
+    names, number = np.unique(np.concatenate(sets), return_inverse=True)
+    numbered = np.split(number.astype(np.int32), np.cumsum(size)[:-1])
+    held = np.zeros(len(names), bool)
+    group, links, total = np.arange(len(sets)), [], np.zeros(len(sets), np.int64)
+    for x, near in _candidates(sets, alone, block, across, permille):
+        held[numbered[x]] = True
+        starts = np.cumsum(size[near]) - size[near]
+        both = np.add.reduceat(held[np.concatenate([numbered[y] for y in near])], starts, dtype=np.int64)
+        held[numbered[x]] = False
+        similar = near[1000 * both >= permille * (size[x] + size[near] - both)]
+        total[x] += copies[similar].sum()
+        total[similar] += copies[x]
+        for y in similar[group[similar] != group[x]]:
+            if group[y] != group[x]:
+                links.append((x, int(y)))
+                group[group == group[y]] = group[x]
+    return links, total
+
+
+def _links(docs: DataFrame, members: DataFrame, n: int, permille: int, count: bool) -> DataFrame:
+    """Links ``a``, ``b`` that connect all similar nodes. ``members`` names each node's text.
+
+    With ``count``, rows with ``a`` = ``b`` hold in ``similar`` how many texts of other
+    nodes a task found similar to the node.
+    """
     sizes = members.groupBy("family").agg(
         F.ceil(F.sum("size") / BLOCK_NGRAMS).cast("int").alias("blocks"))
     placed = members.join(sizes, "family").withColumn(
@@ -143,46 +180,61 @@ def _links(docs: DataFrame, members: DataFrame, n: int, permille: int) -> DataFr
     texts = docs.withColumn("text_hash", F.xxhash64("text")).join(
         broadcast_if_small(placed),
         F.col("id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash"))).select(
-        "family", "blocks", "block", "node", "alone", "text")
+        "family", "blocks", "block", "node", "alone", "copies", "text")
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = pa.array([s.tobytes() for s in ngram_sets(batch.column("text"), n)], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], sets],
-                                             names=[*batch.schema.names[:5], "ngrams"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[:6], sets],
+                                             names=[*batch.schema.names[:6], "ngrams"])
 
     sets = texts.mapInArrow(read, "family long, blocks int, block int, node long, alone int, "
-                                  "ngrams binary")
+                                  "copies long, ngrams binary")
     # Block i meets every block j; the cell of two blocks is named by the smaller and the larger.
     cells = sets.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).withColumns(
         {"low": F.least("block", "other"), "high": F.greatest("block", "other")})
 
     def compare(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.drop_duplicates("node")
-        found = link_sets([np.frombuffer(b, np.uint64) for b in rows["ngrams"]],
-                          rows["alone"].to_numpy(), rows["block"].to_numpy(), permille)
         node = rows["node"].to_numpy()
-        return pd.DataFrame([(node[a], node[b]) for a, b in found], columns=["a", "b"]).astype("int64")
-
-    return cells.select("family", "low", "high", "block", "node", "alone", "ngrams").groupBy(
-        "family", "low", "high").applyInPandas(compare, "a long, b long")
-
-
-def _grouped(docs: DataFrame, n: int, permille: int) -> DataFrame:
-    """``id``, ``text_hash``, ``size`` and ``component_id`` of each row of ``id`` and ``text``."""
+        sets = ([np.frombuffer(b, np.uint64) for b in rows["ngrams"]], rows["alone"].to_numpy(),
+                rows["block"].to_numpy(), bool((rows["low"] != rows["high"]).any()), permille)
+        if count:
+            links, total = count_links(*sets, rows["copies"].to_numpy())
+        else:
+            links, total = link_sets(*sets), np.zeros(len(node), np.int64)
+        found = [(node[a], node[b], 0) for a, b in links]
+        found += [(node[i], node[i], total[i]) for i in np.flatnonzero(total)]
+        return pd.DataFrame(found, columns=["a", "b", "similar"]).astype("int64")
+
+    return cells.select("family", "low", "high", "block", "node", "alone", "copies", "ngrams").groupBy(
+        "family", "low", "high").applyInPandas(compare, "a long, b long, similar long")
+
+
+def _grouped(docs: DataFrame, n: int, permille: int, count: bool = False) -> DataFrame:
+    """``id``, ``text_hash``, ``size``, ``component_id`` and, with ``count``, ``n_links``
+    of each row of ``id`` and ``text``."""
     signatures = _signatures(docs, n, permille)
-    nodes = materialize(signatures.where("size > 0").groupBy("print").agg(F.min("row").alias("node")))
+    nodes = materialize(signatures.where("size > 0").groupBy("print").agg(
+        F.min("row").alias("node"), F.count(F.lit(1)).alias("copies")))
     members = _families(signatures, nodes, permille).join(
-        signatures.select(F.col("row").alias("node"), "id", "text_hash", "size"), "node")
-    linked = components(_links(docs, materialize(members), n, permille))
-    grouped = materialize(nodes.join(linked, nodes.node == linked.a, "left").select(
-        "print", F.coalesce("b", "node").alias("group")))
+        signatures.select(F.col("row").alias("node"), "id", "text_hash", "size"), "node").join(
+        nodes.select("node", "copies"), "node")
+    links = materialize(_links(docs, materialize(members), n, permille, count))
+    linked = components(links.select("a", "b"))
+    similar = links.where("a = b").groupBy(F.col("a").alias("node")).agg(F.sum("similar").alias("similar"))
+    grouped = materialize(nodes.join(similar, "node", "left").join(
+        linked, F.col("node") == linked.a, "left").select(
+        "print", F.coalesce("b", "node").alias("group"),
+        (F.col("copies") - 1 + F.coalesce("similar", F.lit(0))).alias("n_links")))
     # A text without words is a group of its own, below all others.
     rows = materialize(signatures.select("row", "id", "text_hash", "size", "print")
                        .join(grouped, "print", "left")
                        .withColumn("group", F.coalesce("group", -F.col("row") - 1)))
     least = materialize(rows.groupBy("group").agg(F.min("id").alias("component_id")))
-    return rows.join(least, "group").select("id", "text_hash", "size", "component_id")
+    return rows.join(least, "group").select(
+        "id", "text_hash", "size", "component_id",
+        *([F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links")] if count else []))
 
 
 def _columns(docs: DataFrame, key: str, text: str) -> DataFrame:
@@ -191,16 +243,17 @@ def _columns(docs: DataFrame, key: str, text: str) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, key: str = "doc_id",
                     text: str = "text") -> DataFrame:
-    """One row per document: ``key``, ``n_ngrams`` and ``component_id``.
+    """One row per document: ``key``, ``n_ngrams``, ``component_id`` and ``n_links``.
 
     Documents are linked when the Jaccard similarity of their sets of word
     n-grams is at least ``similarity`` (to three places). ``component_id`` is the
-    smallest id that links lead to. Texts without words, and null texts, are
+    smallest id that links lead to, ``n_links`` the number of other rows that a
+    row is linked with itself. Texts without words, and null texts, are
     linked with nothing; rows with a null id take part, and have the smallest
     other id of their group, or null. Repeated rows stay and share a component.
     """
-    return _grouped(_columns(docs, key, text), n, round(similarity * 1000)).select(
-        F.col("id").alias(key), F.col("size").cast("long").alias("n_ngrams"), "component_id")
+    return _grouped(_columns(docs, key, text), n, round(similarity * 1000), count=True).select(
+        F.col("id").alias(key), F.col("size").cast("long").alias("n_ngrams"), "component_id", "n_links")
 
 
 def drop_near_duplicates(docs: DataFrame, n: int = 5, similarity: float = 0.8, key: str = "doc_id",

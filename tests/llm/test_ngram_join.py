@@ -18,9 +18,9 @@ def grams(text, n):
 
 
 def expected(rows, n, percent):
-    """(id, set size, smallest linked id) by union of all similar pairs."""
+    """(id, set size, smallest linked id, similar rows) by union of all similar pairs."""
     sets = [grams(t, n) for _, t in rows]
-    holders, group = {}, list(range(len(rows)))
+    holders, group, links = {}, list(range(len(rows))), [0] * len(rows)
     for i, s in enumerate(sets):
         for g in s:
             holders.setdefault(g, []).append(i)
@@ -31,12 +31,13 @@ def expected(rows, n, percent):
                 shared[j] = shared.get(j, 0) + 1
         for j, both in shared.items():
             if j < i and 100 * both >= percent * (len(s) + len(sets[j]) - both):
+                links[i], links[j] = links[i] + 1, links[j] + 1
                 old, new = group[i], group[j]
                 group = [new if x == old else x for x in group]
     least = {}
     for (i, _), g in zip(rows, group):
         least[g] = min((x for x in (i, least.get(g)) if x is not None), default=None)
-    return sorted([(i, len(s), least[g]) for (i, _), s, g in zip(rows, sets, group)], key=str)
+    return sorted([(i, len(s), least[g], k) for (i, _), s, g, k in zip(rows, sets, group, links)], key=str)
 
 
 def found(df):
