@@ -14,10 +14,12 @@ import base64
 import gc
 import hashlib
 from array import array
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -25,12 +27,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
+from convspark.llm.text import slices
+
 #: How texts are cut before encoding.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
                  r"""|\s+(?!\S)|\s+""")
 #: Parts whose ids a worker remembers; it starts anew when they are so many.
 REMEMBERED = 100_000
-TEXTS_AT_ONCE = 100
+#: What a worker codes before it hands the result on, so that its memory
+#: depends on neither the size of a batch nor the number of its texts.
+BYTES_AT_ONCE = 2 << 20
 TOKENS_AT_ONCE = 1 << 18
 
 
@@ -132,22 +138,29 @@ def load_model(spark: SparkSession, path: str) -> bytes:
     return sentencepiece_model(read_ranks(text))
 
 
+def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+    """The batches' rows, in parts of about ``BYTES_AT_ONCE`` (one row at least)."""
+    for batch in batches:
+        sizes = batch.value_lengths() if pa.types.is_list(batch.type) else pc.binary_length(batch)
+        sizes = np.asarray(sizes.fill_null(0), np.int64) * (4 if pa.types.is_list(batch.type) else 1)
+        for start, stop in slices(np.concatenate([[0], np.cumsum(sizes)]), BYTES_AT_ONCE):
+            yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
+
+
 def _encoded(codec: Codec, texts: pa.Array) -> pa.ListArray:
-    sizes, values = [0], [np.zeros(0, np.int32)]
-    for first in range(0, len(texts), TEXTS_AT_ONCE):  # keeps few texts as objects
-        found = codec.encode(texts.slice(first, TEXTS_AT_ONCE).to_pylist())
-        sizes += [len(x) // 4 for x in found]
-        values.append(np.frombuffer(b"".join(found), np.int32))
-    return pa.ListArray.from_arrays(np.cumsum(sizes).astype(np.int32), np.concatenate(values))
+    found = codec.encode(texts.to_pylist())
+    ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, np.frombuffer(b"".join(found), np.int32))
 
 
 def _decoded(codec: Codec, lists: pa.ListArray) -> pa.Array:
     ids, sizes = lists.flatten().to_numpy(), lists.value_lengths().fill_null(0).to_numpy()
     ends = np.concatenate([[0], np.cumsum(codec.lengths[ids])])
-    stops = ends[np.concatenate([[0], np.cumsum(sizes)])]
+    stops = ends[np.concatenate([[0], np.cumsum(sizes)])].astype(np.int32)
     data = b"".join([codec.decode(ids[i:i + TOKENS_AT_ONCE]).tobytes()
                      for i in range(0, len(ids), TOKENS_AT_ONCE)])
-    return pa.array([data[a:b] for a, b in zip(stops[:-1], stops[1:])], pa.binary())
+    return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(stops), pa.py_buffer(data)])
 
 
 def encode(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids") -> DataFrame:
@@ -158,8 +171,9 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids")
     """
 
     @arrow_udf("array<int>")
-    def ids(texts: pa.Array) -> pa.Array:
-        return _encoded(_codec(model), texts)
+    def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in _parts(texts):
+            yield _encoded(_codec(model), part)
 
     return docs.withColumn(name, ids(F.col(text)))
 
@@ -169,8 +183,9 @@ def decode(tokens: DataFrame, model: bytes, ids: str = "ids", name: str = "decod
     characters). Null ids give empty bytes."""
 
     @arrow_udf("binary")
-    def text(lists: pa.Array) -> pa.Array:
-        return _decoded(_codec(model), lists)
+    def text(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in _parts(lists):
+            yield _decoded(_codec(model), part)
 
     return tokens.withColumn(name, text(F.col(ids)))
 
@@ -180,9 +195,10 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text", ids: st
     """``encode`` and ``decode`` in one pass, so a task has one worker with the model."""
 
     @arrow_udf("ids array<int>, decoded binary")
-    def both(texts: pa.Array) -> pa.Array:
-        found = _encoded(_codec(model), texts)
-        return pa.StructArray.from_arrays([found, _decoded(_codec(model), found)], ["ids", "decoded"])
+    def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for part in _parts(texts):
+            found = _encoded(_codec(model), part)
+            yield pa.StructArray.from_arrays([found, _decoded(_codec(model), found)], ["ids", "decoded"])
 
     return docs.withColumn("_coded", both(F.col(text))).withColumns(
         {ids: F.col("_coded.ids"), decoded: F.col("_coded.decoded")}).drop("_coded")

@@ -40,8 +40,10 @@ def choose_pivots(vectors: DataFrame, count: int = 128, seed: int = 0,
     rows = (vectors.select(F.col(vector).cast("array<double>").alias("v"))
             .groupBy(F.xxhash64(F.lit(seed), "v").alias("h")).agg(F.min("v").alias("v"))
             .orderBy("h").limit(8 * count).collect())
+    if not rows:
+        return np.zeros((0, 0))
     lengths = [len(r["v"]) for r in rows]
-    usual = max(sorted(set(lengths)), key=lengths.count, default=0)
+    usual = max(sorted(set(lengths)), key=lengths.count)
     unit = np.array([r["v"] for r in rows if len(r["v"]) == usual], float).reshape(-1, usual)
     unit /= np.linalg.norm(unit, axis=1, keepdims=True)
     chosen, nearest_chosen = [], np.full(len(unit), -np.inf)
@@ -129,7 +131,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 12
     the higher the recall. A query is never its own neighbour, by id. Vectors
     that are null, zero, of another length than most, or hold null or non-finite
     components take no part, nor do null ids. Repeated ids count once, by their
-    best score; of a repeated query id the smallest vector asks.
+    best score; of a repeated query id the smallest vector asks. Without usable
+    vectors, or without queries, the result is empty.
     """
     good = vectors.where(F.col(key).isNotNull() & usable(F.col(vector)))
     centre = choose_pivots(good, pivots, seed, vector)

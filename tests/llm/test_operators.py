@@ -96,3 +96,9 @@ def test_neighbours_beside_a_dense_group(spark):
     asked = range(1, len(data), 150)
     true = {(q, i) for q in asked for i in np.argsort(-(unit @ unit[q]))[1:6]}
     assert len(found) == len(true) and len(true & {(r.query_id, r.vec_id) for r in found}) >= 0.95 * len(true)
+
+
+@pytest.mark.parametrize("rows", [[], [(0, [0.0, 0.0]), (50, None), (100, [1.0, None])]])
+def test_no_usable_vectors(spark, rows):
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    assert permutation_index.nearest(vectors, vectors).count() == 0
