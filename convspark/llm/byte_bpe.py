@@ -19,7 +19,6 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import regex
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 from sentencepiece import sentencepiece_model_pb2 as model_pb2
 
-from convspark.llm.text import slices
+from convspark.llm.text import in_parts
 
 #: How texts are cut before encoding.
 SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+"""
@@ -138,16 +137,6 @@ def load_model(spark: SparkSession, path: str) -> bytes:
     return sentencepiece_model(read_ranks(text))
 
 
-def _parts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    """The batches' rows, in parts of about ``BYTES_AT_ONCE`` (one row at least)."""
-    for batch in batches:
-        sizes = batch.value_lengths() if pa.types.is_list(batch.type) else pc.binary_length(batch)
-        sizes = np.asarray(sizes.fill_null(0), np.int64) * (4 if pa.types.is_list(batch.type) else 1)
-        for start, stop in slices(np.concatenate([[0], np.cumsum(sizes)]), BYTES_AT_ONCE):
-            yield batch.slice(start, stop - start)
-        pa.default_memory_pool().release_unused()
-
-
 def _encoded(codec: Codec, texts: pa.Array) -> pa.ListArray:
     found = codec.encode(texts.to_pylist())
     ends = np.cumsum([0] + [len(x) // 4 for x in found]).astype(np.int32)
@@ -172,7 +161,7 @@ def encode(docs: DataFrame, model: bytes, text: str = "text", name: str = "ids")
 
     @arrow_udf("array<int>")
     def ids(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in _parts(texts):
+        for part in in_parts(texts, BYTES_AT_ONCE):
             yield _encoded(_codec(model), part)
 
     return docs.withColumn(name, ids(F.col(text)))
@@ -184,7 +173,7 @@ def decode(tokens: DataFrame, model: bytes, ids: str = "ids", name: str = "decod
 
     @arrow_udf("binary")
     def text(lists: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in _parts(lists):
+        for part in in_parts(lists, BYTES_AT_ONCE):
             yield _decoded(_codec(model), part)
 
     return tokens.withColumn(name, text(F.col(ids)))
@@ -196,7 +185,7 @@ def encode_and_decode(docs: DataFrame, model: bytes, text: str = "text", ids: st
 
     @arrow_udf("ids array<int>, decoded binary")
     def both(texts: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for part in _parts(texts):
+        for part in in_parts(texts, BYTES_AT_ONCE):
             found = _encoded(_codec(model), part)
             yield pa.StructArray.from_arrays([found, _decoded(_codec(model), found)], ["ids", "decoded"])
 

@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,6 +41,23 @@ def slices(offsets: np.ndarray, most_bytes: int):
         start = stop
 
 
+def in_parts(batches: Iterator[pa.Array], most_bytes: int) -> Iterator[pa.Array]:
+    """The rows of batches of texts, or of lists of 32-bit integers, in parts of
+    about ``most_bytes`` (one row at least).
+
+    A worker that hands on the result of each part needs memory for one part,
+    whatever the size of a batch.
+    """
+    for batch in batches:
+        if pa.types.is_list(batch.type):
+            sizes = np.asarray(batch.value_lengths().fill_null(0), np.int64) * 4
+        else:
+            sizes = np.asarray(pc.binary_length(batch).fill_null(0), np.int64)
+        for start, stop in slices(np.concatenate([[0], np.cumsum(sizes)]), most_bytes):
+            yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
+
+
 def broadcast_if_small(rows: DataFrame, most_rows: int = 500_000) -> DataFrame:
     """Marks a written, narrow table for broadcasting if it has few enough rows.
 
