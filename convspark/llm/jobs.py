@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convspark.llm import (byte_bpe, exact_dedup, mixing, ngram_join, permutation_index, secret_scan, sharding,
-                           toxicity, url_filter, warc)
+                           toxicity, url_filter, vector_approximation, warc)
 from convspark.llm.text import table
 from convspark.session import materialize, run_folder
 
@@ -28,6 +28,12 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     return permutation_index.nearest(vectors, vectors.where("vec_id % 50 = 0"), k=5)
 
 
+def largest_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector, in whole 1/256."""
+    vectors = table(spark, data_dir, "embeddings")
+    return vector_approximation.largest_products(vectors, vectors.where("vec_id % 50 = 0"), k=5, units=256)
+
+
 def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each page's url may be used, and by which rule."""
     return url_filter.judge_urls(table(spark, data_dir, "pages").select("page_id", "url"), URL_RULES) \
