@@ -27,14 +27,15 @@ from pyspark.sql.functions import arrow_udf
 from convspark.llm.text import lower_ascii
 from convspark.session import materialize
 
-NOT_A_LETTER = "[^A-Za-zÀ-ÿ]+"
+LETTER = "[A-Za-zÀ-ÿ]"
 LONGEST = 64
 
 
 def count_words(docs: DataFrame, text: str = "text", least_length: int = 5, least_count: int = 3) -> DataFrame:
     """``word`` and ``n``, its occurrences over all texts, A-Z in lower case."""
-    spelled = (docs.select(F.explode(F.split(text, NOT_A_LETTER)).alias("word"))
-               .where(F.char_length("word") >= least_length).groupBy("word").count())
+    runs = F.regexp_extract_all(text, F.lit(f"{LETTER}{{{least_length},}}"), F.lit(0))
+    # An inner explode would first test whether there are runs, and so search each text twice.
+    spelled = docs.select(F.explode_outer(runs).alias("word")).where("word is not null").groupBy("word").count()
     return (spelled.groupBy(lower_ascii(F.col("word")).alias("word")).agg(F.sum("count").alias("n"))
             .where(F.col("n") >= least_count))
 
@@ -61,17 +62,20 @@ def _nodes(words: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("words"), F.max(F.col("letter") == "").alias("ends"))
 
 
+#: Letters that a row may go along; an empty one stands for the end of a word that it has found.
+_LETTERS = """
+    concat(if(ends and (edits = 1 and rest = '' or edits = 0 and char_length(rest) = 1), array(''), array()),
+           case when rest = '' or edits = 0 and words = 1 then array()
+                when edits = 0 then next
+                when array_contains(next, left(rest, 1)) then array(left(rest, 1)) else array() end)"""
+#: Up to three moves along one letter: as the word has it, instead of the word's, or after a
+#: deleted one. A found word has two edits.
 _MOVES = """
-    filter(concat(
-        array(if(array_contains(next, left(rest, 1)), struct(node || left(rest, 1) as node, substring(rest, 2) as rest,
-                                                             edits), null)),
-        if(edits = 0 and words > 1 and rest != '',
-           transform(filter(next, c -> c > left(rest, 1)), c -> struct(node || c as node, substring(rest, 2) as rest,
-                                                                       1 as edits)),
-           array()),
-        array(if(edits = 0 and words > 1 and array_contains(next, substring(rest, 2, 1)),
-                 struct(node || substring(rest, 2, 1) as node, substring(rest, 3) as rest, 1 as edits), null))),
-    move -> move is not null)"""
+    array(if(letter = '', struct(node, '' as rest, 2 as edits), null),
+          if(letter = left(rest, 1) and letter != '', struct(node || letter as node, substring(rest, 2) as rest, edits), null),
+          if(edits = 0 and letter > left(rest, 1), struct(node || letter as node, substring(rest, 2) as rest, 1 as edits), null),
+          if(edits = 0 and letter = substring(rest, 2, 1) and letter != '',
+             struct(node || letter as node, substring(rest, 3) as rest, 1 as edits), null))"""
 
 
 def _walk(words: DataFrame) -> DataFrame:
@@ -90,12 +94,11 @@ def _walk(words: DataFrame) -> DataFrame:
     states, found, level = states.where("round = 0").drop("round"), [], 0
     while True:
         here = nodes.where(F.col("round") == level).drop("round")
-        ended = F.expr("ends and (edits = 1 and rest = '' or edits = 0 and char_length(rest) = 1)")
-        moved = materialize(states.join(here, "node").select(
-            "word", F.when(ended, F.col("node")).alias("near"), F.expr(_MOVES).alias("moves"))
-            .where("near is not null or size(moves) > 0"))
-        found.append(moved.where("near is not null").select("word", "near"))
-        states = moved.select("word", F.explode("moves").alias("move")).select("word", "move.*")
+        # Plain projections and generators, which are compiled, as most of the work is here.
+        moved = materialize(states.join(here, "node").withColumn("letter", F.explode(F.expr(_LETTERS)))
+                            .select("word", F.inline(F.expr(_MOVES))).where("node is not null"))
+        found.append(moved.where("edits = 2").select("word", F.col("node").alias("near")))
+        states = moved.where("edits < 2")
         if level == 0:
             states = states.unionByName(later)
         elif moved.isEmpty():
