@@ -84,11 +84,15 @@ def prior_counts(base: DataFrame, clicks: bool = True, purchases: bool = True) -
 
 
 def expanding_rates(base: DataFrame, keys: Sequence[str] = HISTORY_KEYS,
-                    steps: int = DEFAULT_STEPS, eps: float = DEFAULT_EPS) -> dict[str, DataFrame]:
-    """Per key column: daily rows with ``n_prev``, ``c_prev`` and the smoothed ``rate`` as of that day."""
+                    steps: int = DEFAULT_STEPS, eps: float = DEFAULT_EPS,
+                    targets: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Per key column: daily rows with ``n_prev``, ``c_prev`` and the smoothed ``rate`` as of that day.
+
+    Priors are fitted for the days of ``targets`` (all days of ``base`` by default)."""
     states = key_states(base, keys)
     # Tiny (key columns x days) and read by every key's join: written once.
-    priors = materialize(key_priors(states, day_table(base), steps, eps))
+    days = day_table(base if targets is None else targets)
+    priors = materialize(key_priors(states, days, steps, eps))
     return {k: with_rates(s, priors, COHORT) for k, s in states.items()}
 
 
@@ -297,9 +301,10 @@ def expanding_rates_per_click(base: DataFrame) -> DataFrame:
     return per_click(base, expanding_rates(base), {"{k}_cvr_smooth": "rate"})
 
 
-def counts_and_rates_per_click(base: DataFrame) -> DataFrame:
+def counts_and_rates_per_click(base: DataFrame, targets: DataFrame | None = None) -> DataFrame:
     """``<k>_I``, ``<k>_buy_count`` (as in ``prior_counts``) and
-    ``<k>_cvr_smooth`` of the five keys for every click of a frame.
+    ``<k>_cvr_smooth`` of the five keys for every click of a frame, or for
+    those of its clicks that are ``targets``.
 
     All three come from the same per-(key, day) table, so the daily
     aggregation and the join back to the clicks run once per key.
@@ -307,9 +312,10 @@ def counts_and_rates_per_click(base: DataFrame) -> DataFrame:
     seen = F.col("n_prev") > 0
     tables = {k: t.withColumns({"i_out": F.when(seen, F.col("n_prev")).otherwise(F.lit(-1)),
                                 "c_out": F.when(seen, F.col("c_prev")).otherwise(F.lit(-1))})
-              for k, t in expanding_rates(base).items()}
-    out = per_click(base, tables, {"{k}_I": "i_out", "{k}_buy_count": "c_out",
-                                   "{k}_cvr_smooth": "rate"})
+              for k, t in expanding_rates(base, targets=targets).items()}
+    clicks = base if targets is None else targets
+    out = per_click(clicks, tables, {"{k}_I": "i_out", "{k}_buy_count": "c_out",
+                                     "{k}_cvr_smooth": "rate"})
     return out.select("instance_id",
                       *[c for k in HISTORY_KEYS for c in (f"{k}_I", f"{k}_buy_count")],
                       *[f"{k}_cvr_smooth" for k in HISTORY_KEYS])

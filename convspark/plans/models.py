@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from convspark.functions.numeric import row_log_loss
 from convspark.models import autoencoder
+from convspark.models.crossfit import calibrate, positive_probability
 from convspark.models.crossfit import cross_fit as run_cross_fit
-from convspark.models.crossfit import positive_probability
 from convspark.models.design import (SOURCE_NUMERIC, linear_design, missing_as_null,
                                      tree_design)
 from convspark.models.estimators import boosted, label_cast, logistic
@@ -78,11 +78,12 @@ def logistic_model(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT,
 
 def boosted_trees(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT,
                   preset: str = "leaf") -> DataFrame:
-    """Cross-fitted boosted trees stopped early on each held-out fold; median
+    """Cross-fitted boosted trees stopped early on each held-out fold; calibrated median
     fold score of the holdout day and the rounds kept by the last fold."""
     design = _labelled_design(spark, data_dir, holdout, SOURCE_NUMERIC, K, SEED, linear=False)
     scored, models = run_cross_fit(design, boosted(preset), K)
     rounds = len(models[-1].trees)
+    scored = calibrate(scored.select("instance_id", "split", "fold", "is_trade", "score"), K)
     return (scored.where(F.col("split") == "holdout")
             .select("instance_id", "score", F.lit(rounds).cast("int").alias("rounds")))
 
@@ -155,8 +156,8 @@ def _history_design(spark: SparkSession, data_dir: str) -> DataFrame:
 def offline_validation_run(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT,
                            preset: str = "leaf") -> DataFrame:
     """Cross-fitted boosted trees on the feature table of the days before the
-    holdout day; mean out-of-fold log loss and holdout log loss of the median
-    fold scores."""
+    holdout day; mean out-of-fold log loss and holdout log loss of the calibrated
+    median fold scores."""
     table = _history_design(spark, data_dir)
     hday = F.unix_date(F.to_date(F.lit(holdout)))
     cols = model_features(table)
@@ -166,6 +167,7 @@ def offline_validation_run(spark: SparkSession, data_dir: str, holdout: str = HO
           .withColumn("fold", F.pmod(seeded_hash(SEED, "instance_id"), F.lit(K)).cast("int")))
     design = tree_design(label_cast(df), cols)
     scored, _ = run_cross_fit(design, boosted(preset), K)
+    scored = calibrate(scored.select("split", "fold", "is_trade", "score"), K)
     loss = row_log_loss(F.col("score"), F.col("is_trade"))
     return (scored.select(F.when(F.col("split") == TRAIN, F.lit("train"))
                           .otherwise(F.lit("validation")).alias("split"), loss.alias("loss"))

@@ -1,11 +1,13 @@
 """Boosted trees: the choice of rounds, and what each tree job promises."""
 
 import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from convspark.functions.numeric import row_log_loss
+from convspark.models.crossfit import calibrate, positive_probability
 from convspark.models.design import SOURCE_NUMERIC, tree_design
-from convspark.models.estimators import TreePreset, best_round, boosted
+from convspark.models.estimators import TreePreset, best_round, boosted, first_trees
 from convspark.plans import models
 from convspark.plans.table import build_feature_table, model_features
 from tests.compare import data_dir
@@ -39,6 +41,40 @@ def test_rounds_go_on_while_the_fold_gains(spark):
     assert len(model.trees) == 12
 
 
+def test_a_shortened_model_is_that_of_fewer_rounds(spark):
+    rows = spark.range(500).select(
+        F.col("id").alias("instance_id"), (F.col("id") % 7).cast("double").alias("x"),
+        (F.col("id") % 7 * F.col("id") % 3 == 0).cast("double").alias("is_trade"))
+    design = tree_design(rows, ["x"]).coalesce(1).cache()
+
+    def grow(rounds):
+        return GBTClassifier(labelCol="is_trade", maxDepth=3, maxIter=rounds, seed=1).fit(design)
+
+    def scores(model):
+        return [r[0] for r in model.transform(design).orderBy("instance_id")
+                .select(positive_probability("probability")).collect()]
+
+    short = first_trees(grow(6), 3)
+    assert len(short.trees) == 3
+    assert scores(short) == scores(grow(3)) != scores(grow(6))
+
+
+def test_calibration_brings_scores_to_the_rate(spark):
+    """Made-up scores, twice the true odds; a fold's own labels don't correct it."""
+    rows = spark.range(20_000).select(
+        F.col("id"), (F.col("id") % 5).cast("int").alias("fold"),
+        F.when(F.col("id") < 15_000, "train").otherwise("holdout").alias("split"),
+        F.when(F.rand(1) < 0.5, 0.1).otherwise(0.3).alias("true"))
+    rows = rows.withColumn("is_trade", (F.rand(2) < F.col("true")).cast("double")).withColumn(
+        "score", 2 * F.col("true") / (1 + F.col("true"))).cache()
+    out = calibrate(rows, 5)
+    assert out.select(F.max(F.abs(F.col("score") - F.col("true")))).first()[0] < 0.03
+    other = calibrate(rows.withColumn("is_trade", F.when(F.col("fold") == 2, 1.0).otherwise(F.col("is_trade"))), 5)
+    both = out.join(other.select("id", F.col("score").alias("other")), "id").where("split = 'train'")
+    moved = both.groupBy("fold").agg(F.max(F.abs(F.col("score") - F.col("other"))).alias("by")).collect()
+    assert all((r["by"] < 1e-9) == (r["fold"] == 2) for r in moved)
+
+
 def test_boosted_trees_beat_the_constant(spark, clicks):
     scored = models.boosted_trees(spark, data_dir("sf0.01"), preset="level")
     rows = scored.join(clicks.select("instance_id", "is_trade"), "instance_id")
