@@ -4,15 +4,14 @@ keys (user, item, brand, second-level category, shop) as of earlier days."""
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convspark.functions.categories import property_tokens
 from convspark.operators.history import (DAY, daily_counts, day_table, expanding_priors,
-                                         expanding_state, expanding_table, trailing_priors,
-                                         trailing_state, with_rates)
+                                         expanding_state, expanding_table, long_keys,
+                                         trailing_priors, trailing_state, with_rates)
 from convspark.operators.prior import DEFAULT_EPS, DEFAULT_STEPS, fit_priors, smoothed_rate
 from convspark.plans.common import click_frame, history_base, materialize
 from convspark.session import run_folder
@@ -23,21 +22,24 @@ COHORT = ["key_column"]
 KEY = ["key"]
 
 
-def key_states(base: DataFrame, keys: Sequence[str]) -> dict[str, DataFrame]:
-    """Per key column: daily rows with earlier-day totals ``n_prev``/``c_prev``."""
-    out = {}
-    for k in keys:
-        long = base.select(F.lit(k).alias("key_column"), F.col(k).cast("bigint").alias("key"),
-                           DAY, "split", "is_trade")
-        out[k] = expanding_state(daily_counts(long, [*COHORT, *KEY]), [*COHORT, *KEY])
-    return out
+def key_states(base: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Daily rows of every key column with earlier-day totals ``n_prev``/``c_prev``.
 
+    All key columns go through one aggregation and one window. The result is
+    written once: the priors and each key's lookup read it.
+    """
+    daily = daily_counts(long_keys(base, keys), [*COHORT, *KEY])
+    return materialize(expanding_state(daily, [*COHORT, *KEY]))
+
+
+def of_key(states: DataFrame, key: str) -> DataFrame:
+    return states.where(F.col("key_column") == key)
 
-def key_priors(states: dict[str, DataFrame], target_days: DataFrame,
+
+def key_priors(states: DataFrame, target_days: DataFrame,
                steps: int = DEFAULT_STEPS, eps: float = DEFAULT_EPS) -> DataFrame:
     """Priors of every key column and target day, fitted in one job."""
-    union = reduce(DataFrame.unionByName, states.values())
-    return expanding_priors(union, COHORT, KEY, target_days, steps, eps)
+    return expanding_priors(states, COHORT, KEY, target_days, steps, eps)
 
 
 def per_click(base: DataFrame, tables: dict[str, DataFrame], columns: dict[str, str]) -> DataFrame:
@@ -72,9 +74,10 @@ def prior_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 def prior_counts(base: DataFrame, clicks: bool = True, purchases: bool = True) -> DataFrame:
     """``<k>_I`` and/or ``<k>_buy_count`` of the five keys over a click frame."""
     seen = F.col("n_prev") > 0
-    states = {k: s.withColumns({"i_out": F.when(seen, F.col("n_prev")).otherwise(F.lit(-1)),
-                                "c_out": F.when(seen, F.col("c_prev")).otherwise(F.lit(-1))})
-              for k, s in key_states(base, HISTORY_KEYS).items()}
+    every = key_states(base, HISTORY_KEYS).withColumns(
+        {"i_out": F.when(seen, F.col("n_prev")).otherwise(F.lit(-1)),
+         "c_out": F.when(seen, F.col("c_prev")).otherwise(F.lit(-1))})
+    states = {k: of_key(every, k) for k in HISTORY_KEYS}
     cols = {}
     if clicks:
         cols["{k}_I"] = "i_out"
@@ -93,7 +96,7 @@ def expanding_rates(base: DataFrame, keys: Sequence[str] = HISTORY_KEYS,
     # Tiny (key columns x days) and read by every key's join: written once.
     days = day_table(base if targets is None else targets)
     priors = materialize(key_priors(states, days, steps, eps))
-    return {k: with_rates(s, priors, COHORT) for k, s in states.items()}
+    return {k: with_rates(of_key(states, k), priors, COHORT) for k in keys}
 
 
 def expanding_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -252,22 +255,16 @@ def trailing_smoothed_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 def trailing_rates(base: DataFrame) -> DataFrame:
     """``trailing_smoothed_rate`` over a click frame."""
     days = day_table(base)
-    states = {}
-    for k in TRAILING_KEYS:
-        long = base.select(F.lit(k).alias("key_column"), F.col(k).cast("bigint").alias("key"),
-                           DAY, "split", "is_trade")
-        states[k] = trailing_state(daily_counts(long, [*COHORT, *KEY]), [*COHORT, *KEY],
-                                   TRAILING_SPANS)
-    union = reduce(DataFrame.unionByName, states.values())
-    # Tiny (key columns x spans x days) and read by every key's join: written once.
-    priors = materialize(trailing_priors(union, COHORT, days))
+    daily = daily_counts(long_keys(base, TRAILING_KEYS), [*COHORT, *KEY])
+    # Written once for all keys: the priors and the rates read it.
+    states = materialize(trailing_state(daily, [*COHORT, *KEY], TRAILING_SPANS))
+    # Tiny (key columns x spans x days).
+    priors = materialize(trailing_priors(states, COHORT, days))
     # The first labelled day: one value, read on the driver.
     first = days.where("labelled").agg(F.min(DAY)).first()[0]
-    tables = {}
-    for k, st in states.items():
-        rated = with_rates(st, priors, [*COHORT, "span"])
-        tables[k] = (rated.groupBy("key", DAY).pivot("span", TRAILING_SPANS)
-                     .agg(F.first("rate")))
+    rates = materialize(with_rates(states, priors, [*COHORT, "span"]).groupBy(*COHORT, *KEY, DAY).agg(
+        *[F.max(F.when(F.col("span") == n, F.col("rate"))).alias(str(n)) for n in TRAILING_SPANS]))
+    tables = {k: of_key(rates, k) for k in TRAILING_KEYS}
     out = base.select("instance_id", DAY, *TRAILING_KEYS)
     for k, table in tables.items():
         picked = table.select(F.col("key").alias(k), DAY,
