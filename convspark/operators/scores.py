@@ -96,3 +96,29 @@ def calibration_bands(scored: DataFrame, bands: int = 10) -> DataFrame:
             .groupBy("model", "band")
             .agg(F.count("*").alias("rows"), F.avg("predicted_score").alias("mean_score"),
                  F.avg((F.col("is_trade") == 1).cast("double")).alias("observed")))
+
+
+def _median(values):
+    s, n = F.sort_array(values), F.size(values)
+    return (F.get(s, F.floor((n - 1) / 2).cast("int")) + F.get(s, F.floor(n / 2).cast("int"))) / 2
+
+
+def blend_contribution(scores: DataFrame, labels: DataFrame, label: str = "is_trade") -> DataFrame:
+    """Mean log loss of each model alone, of the median blend of all, and of the blend
+    without it, over the clicks that every model scored."""
+    scored = distinct_scores(scores).where(F.col("predicted_score").isNotNull()).join(labels, "instance_id")
+    by_click = scored.groupBy("instance_id", label).agg(
+        F.collect_list(F.struct("model", "predicted_score")).alias("s"))
+    models = scored.select("model").distinct()
+    count = models.count()  # a handful
+    one = by_click.where(F.size("s") == count).select(
+        label, "s", F.explode("s").alias("one"), _median(F.col("s.predicted_score")).alias("blend"))
+    others = F.filter("s", lambda x: x["model"] != F.col("one.model"))
+    without = F.when(F.size(others) > 0, _median(F.transform(others, lambda x: x["predicted_score"])))
+    losses = one.select(F.col("one.model").alias("model"),
+                        row_log_loss(F.col("one.predicted_score"), F.col(label)).alias("own"),
+                        row_log_loss(F.col("blend"), F.col(label)).alias("blend"), without.alias("without"), label)
+    found = losses.groupBy("model").agg(
+        F.count("*").alias("rows"), F.avg("own").alias("own_loss"), F.avg("blend").alias("blend_loss"),
+        F.avg(F.when(F.col("without").isNotNull(), row_log_loss(F.col("without"), F.col(label)))).alias("loss_without"))
+    return models.join(found, "model", "left").fillna(0, ["rows"])

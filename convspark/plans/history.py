@@ -16,7 +16,7 @@ from convspark.operators.prior import DEFAULT_EPS, DEFAULT_STEPS, fit_priors, sm
 from convspark.plans.common import click_frame, history_base, materialize
 from convspark.session import run_folder
 from convspark.sources.snapshot import merge_all
-from convspark.sources.tables import HISTORY_KEYS, read_table
+from convspark.sources.tables import HISTORY_KEYS, TRAIN, read_table
 
 COHORT = ["key_column"]
 KEY = ["key"]
@@ -175,6 +175,24 @@ def hour_band_rate(spark: SparkSession, data_dir: str) -> DataFrame:
     return hour_band_rates(history_base(spark, data_dir, keys=["item_id"], extra=["hour"]))
 
 
+def hour_band_rate_all_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Smoothed rate of the clicked item within the click's hour band over all
+    labelled days, with a prior per band; -1 without a labelled click.
+
+    The click's own label is part of its rate, so this describes items; as a
+    model feature use ``hour_band_rate``."""
+    base = history_base(spark, data_dir, keys=["item_id"], extra=["hour"]).withColumn(
+        "hour_band", hour_band(F.col("hour")))
+    counts = materialize(base.where(F.col("split") == TRAIN).groupBy("hour_band", "item_id").agg(
+        F.count("*").alias("n"), F.sum("is_trade").cast("bigint").alias("c")))
+    # One row per band.
+    priors = F.broadcast(fit_priors(counts, ["hour_band"]).select("hour_band", "alpha", "beta"))
+    rates = counts.join(priors, "hour_band").select("hour_band", "item_id", smoothed_rate(
+        F.col("n"), F.col("c"), F.col("alpha"), F.col("beta")).alias("rate"))
+    return base.join(rates, ["hour_band", "item_id"], "left").select(
+        "instance_id", "hour_band", F.coalesce("rate", F.lit(-1.0)).alias("item_id_hour_cvr"))
+
+
 def hour_band_rates(base: DataFrame) -> DataFrame:
     """``hour_band_rate`` over a click frame with ``hour``."""
     base = base.withColumn("hour_band", hour_band(F.col("hour")))

@@ -4,6 +4,7 @@ the history rates."""
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from convspark.functions.numeric import row_log_loss
 from convspark.models import autoencoder
-from convspark.models.crossfit import calibrate, positive_probability
+from convspark.models.crossfit import array_median, calibrate, positive_probability
 from convspark.models.crossfit import cross_fit as run_cross_fit
 from convspark.models.design import (SOURCE_NUMERIC, linear_design, missing_as_null,
                                      tree_design)
@@ -29,6 +30,8 @@ from convspark.session import run_folder
 from convspark.sources.predictions import read_predictions, write_predictions
 from convspark.sources.tables import TEST, TRAIN
 
+log = logging.getLogger(__name__)
+
 HOLDOUT = "2025-06-20"
 SEED = 520
 K = 5
@@ -48,6 +51,14 @@ def _labelled_design(spark: SparkSession, data_dir: str, holdout: str,
     return tree_design(df, columns)
 
 
+def _with_fewer_negatives(design: DataFrame, rate: float, seed: int) -> DataFrame:
+    """The design with exactly ``rate`` of the training rows that did not convert."""
+    design = materialize(design)
+    negatives = sample_negatives(design.where(F.col("split") == TRAIN), rate, seed).withColumn("_kept", F.lit(True))
+    return design.join(negatives, "instance_id", "left").where(
+        (F.col("split") != TRAIN) | (F.col("is_trade") == 1) | F.col("_kept")).drop("_kept")
+
+
 def cross_fit(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, k: int = K,
               seed: int = SEED, columns: Sequence[str] = SOURCE_NUMERIC, estimator=None,
               linear: bool = True, rate: float = 1.0) -> DataFrame:
@@ -58,11 +69,7 @@ def cross_fit(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT, k: int
     holdout scores are recalibrated to the true share of purchases."""
     design = _labelled_design(spark, data_dir, holdout, columns, k, seed, linear)
     if rate < 1:
-        design = materialize(design)
-        train = design.where(F.col("split") == TRAIN)
-        negatives = sample_negatives(train, rate, seed).withColumn("_kept", F.lit(True))
-        design = design.join(negatives, "instance_id", "left").where(
-            (F.col("split") != TRAIN) | (F.col("is_trade") == 1) | F.col("_kept")).drop("_kept")
+        design = _with_fewer_negatives(design, rate, seed)
     scored, _ = run_cross_fit(design, estimator or logistic(), k, rate=rate)
     return scored.select("instance_id", "split", "score", "in_fold_score")
 
@@ -76,6 +83,28 @@ def logistic_model(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT,
     return df.where(F.col("split") == "holdout").select("instance_id", "score")
 
 
+def logistic_submission(spark: SparkSession, data_dir: str, c: float = 1.2, rate: float = 0.75,
+                        folder: str | None = None) -> DataFrame:
+    """Cross-fitted logistic regression on all purchases and a share of the other
+    labelled clicks; the test clicks' scores, as given by the median of the fold
+    models and corrected for the sampling, which is written as a submission.
+
+    The out-of-fold log loss (on the sampled clicks) is logged."""
+    df = label_cast(missing_as_null(click_frame(spark, data_dir), SOURCE_NUMERIC)).withColumn(
+        "fold", F.pmod(seeded_hash(SEED, "instance_id"), F.lit(K)).cast("int"))
+    design = linear_design(df.where(F.col("split") == TRAIN), SOURCE_NUMERIC).transform(df).select(
+        "instance_id", "split", "is_trade", "fold", "features")
+    scored, _ = run_cross_fit(_with_fewer_negatives(design, rate, SEED), logistic(c), K, rate=rate)
+    scored = materialize(scored.select("instance_id", "split", "is_trade", "score",
+                                       array_median(F.col("fold_scores"), K).alias("raw_score")))
+    loss = scored.where(F.col("split") == TRAIN).agg(F.avg(row_log_loss(F.col("score"), F.col("is_trade"))))
+    log.info("out-of-fold log loss: %.6f", loss.first()[0])
+    tests = scored.where(F.col("split") == TEST).select(
+        "instance_id", "raw_score", F.col("score").alias("predicted_score"))
+    write_predictions(tests.select("instance_id", "predicted_score"), folder or run_folder(spark, "submission"))
+    return tests
+
+
 def boosted_trees(spark: SparkSession, data_dir: str, holdout: str = HOLDOUT,
                   preset: str = "leaf") -> DataFrame:
     """Cross-fitted boosted trees stopped early on each held-out fold; calibrated median

@@ -3,11 +3,13 @@ and approximate counts and quantiles."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from convspark.operators.scores import distinct_scores
-from convspark.plans.common import click_frame
+from convspark.plans.common import click_frame, materialize
 from convspark.sources.tables import read_table
 
 ENTITY_COLUMNS = ["user_id", "shop_id", "item_id"]
@@ -161,3 +163,54 @@ SELECT DATE '1970-01-01' + CAST(dd AS INT) AS "day", entity, key AS top_key, n A
        clicks, n / clicks AS share
 FROM r WHERE rk = 1
 """
+
+
+DRIFT_FEATURES = ["second_cate", "hour", "context_page_id", "item_price_level", "item_sales_level",
+                  "item_collected_level", "item_pv_level", "user_gender_id", "user_age_level",
+                  "user_occupation_id", "user_star_level", "shop_review_num_level", "shop_star_level"]
+
+
+def feature_drift(spark: SparkSession, data_dir: str, features: Sequence[str] = DRIFT_FEATURES) -> DataFrame:
+    """How far each day's clicks differ from all earlier ones: per coded feature the
+    population stability index and the number of values never seen before.
+
+    Clicks are counted per day and value first; everything after that is as large
+    as the code lists times the calendar."""
+    clicks = click_frame(spark, data_dir)
+    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f).cast("bigint").alias("value"))
+                        for f in features])
+    counts = materialize(clicks.select("day", F.inline(entries)).groupBy("feature", "value", "day").count())
+    days = F.broadcast(counts.select(F.col("day").alias("at")).distinct())  # bounded by the calendar
+    # Each value on its first day and on every later one, with its clicks then and before.
+    seen = (counts.join(days, F.col("at") >= F.col("day")).groupBy("feature", "value", "at").agg(
+        F.sum(F.when(F.col("day") == F.col("at"), F.col("count")).otherwise(0)).alias("a"),
+        F.sum(F.when(F.col("day") < F.col("at"), F.col("count")).otherwise(0)).alias("b")))
+    every = Window.partitionBy("feature", "at")
+
+    def share(n):
+        return (F.col(n) + 0.5) / (F.sum(n).over(every) + 0.5 * F.count(F.lit(1)).over(every))
+
+    shares = seen.select("feature", "at", "a", "b", share("a").alias("p"), share("b").alias("q"))
+    return (shares.groupBy(F.col("at").alias("day"), "feature")
+            .agg(F.sum((F.col("p") - F.col("q")) * F.log(F.col("p") / F.col("q"))).alias("psi"),
+                 F.sum(((F.col("a") > 0) & (F.col("b") == 0)).cast("bigint")).alias("new_values"),
+                 F.sum("b").alias("before"))
+            .where("before > 0").drop("before"))
+
+
+FEATURE_DRIFT_SQL = """
+WITH b AS (SELECT DISTINCT * EXCLUDE (is_trade) FROM click_log UNION ALL BY NAME SELECT * FROM test_clicks),
+x AS (SELECT CAST(to_timestamp(context_timestamp) AT TIME ZONE 'UTC' AS DATE) AS day,
+             coalesce(try_cast(string_split(item_category_list, ';')[2] AS BIGINT), -1) AS second_cate,
+             (context_timestamp % 86400) // 3600 AS hour, context_page_id::BIGINT AS context_page_id,
+             """ + ", ".join(f"{f}::BIGINT AS {f}" for f in DRIFT_FEATURES[3:]) + """ FROM b),
+u AS (UNPIVOT x ON """ + ", ".join(DRIFT_FEATURES) + """ INTO NAME feature VALUE value),
+d AS (SELECT DISTINCT day AS until FROM x),
+g AS (SELECT until, feature, value, count(*) FILTER (day = until) AS a, count(*) FILTER (day < until) AS b
+      FROM u JOIN d ON day <= until GROUP BY ALL),
+s AS (SELECT *, (a + 0.5) / (sum(a) OVER w + 0.5 * count(*) OVER w) AS p,
+             (b + 0.5) / (sum(b) OVER w + 0.5 * count(*) OVER w) AS q
+      FROM g WINDOW w AS (PARTITION BY until, feature))
+SELECT until AS day, feature, sum((p - q) * ln(p / q)) AS psi, count(*) FILTER (a > 0 AND b = 0) AS new_values
+FROM s GROUP BY ALL HAVING sum(b) > 0
+"""

@@ -55,6 +55,11 @@ def median_blend(spark: SparkSession, data_dir: str,
     return S.median_blend(_scores(spark, data_dir), models)
 
 
+def blend_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which outside models are worth blending: the blend's log loss with and without each."""
+    return S.blend_contribution(_scores(spark, data_dir), _labels(spark, data_dir))
+
+
 def row_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.labelled_losses(_scores(spark, data_dir), _labels(spark, data_dir)).select(
         "instance_id", "model", "loss")
@@ -204,3 +209,25 @@ SELECT t.instance_id,
         AND predicted_score IS NOT NULL) AS predicted_score
 FROM test_clicks t
 """
+
+
+def _loss_sql(p: str) -> str:
+    p = f"(CASE WHEN {p} <= 0 THEN 1e-11 WHEN {p} >= 1 THEN 1 - 1e-11 ELSE {p} END)"
+    return f"avg(-(is_trade * ln({p}) + (1 - is_trade) * ln(1 - {p})))"
+
+
+BLEND_CONTRIBUTION_SQL = f"""
+WITH j AS (SELECT * FROM (SELECT DISTINCT * FROM model_scores)
+           JOIN (SELECT DISTINCT instance_id, is_trade FROM click_log) USING (instance_id)
+           WHERE predicted_score IS NOT NULL),
+m AS (SELECT DISTINCT model FROM j),
+k AS (SELECT * FROM j WHERE instance_id IN (
+        SELECT instance_id FROM j GROUP BY 1 HAVING count(*) = (SELECT count(*) FROM m))),
+w AS (SELECT m.model, k.instance_id, any_value(k.is_trade) AS is_trade,
+             max(k.predicted_score) FILTER (k.model = m.model) AS own, median(k.predicted_score) AS every,
+             median(k.predicted_score) FILTER (k.model <> m.model) AS others
+      FROM m CROSS JOIN k GROUP BY ALL)
+SELECT model, count(*) AS rows, {_loss_sql("own")} AS own_loss, {_loss_sql("every")} AS blend_loss,
+       {_loss_sql("others")} AS loss_without
+FROM w GROUP BY model
+"""

@@ -139,3 +139,21 @@ def test_snapshot_merges_a_late_day(spark, small, tmp_path):
     got = merge_all(spark, late, clicks, keys)
     want = merge_all(spark, str(tmp_path / "whole"), clicks, keys)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hour_band_rates_of_all_days_match_oracle(spark, small, frame):
+    bands = {h: label for label, first, last in history.HOUR_BANDS for h in range(first, last + 1)}
+    frame = frame.assign(band=frame.hour.map(bands))
+    counts = frame[frame.split == "train"].groupby(["band", "item_id"])["is_trade"].agg(["size", "sum"])
+    priors = {band: brute.exact_fit(list(zip(own["size"], own["sum"]))) for band, own in counts.groupby("band")}
+    got = history.hour_band_rate_all_days(spark, small).collect()
+    assert len(got) == len(frame)
+    rows = frame.set_index("instance_id")
+    for r in got:
+        band, item = rows.loc[r.instance_id, ["band", "item_id"]]
+        assert r.hour_band == band
+        if (band, item) in counts.index:
+            n, c = counts.loc[(band, item)]
+            assert r.item_id_hour_cvr == pytest.approx((c + priors[band][0]) / (n + sum(priors[band][:2])), abs=1e-6)
+        else:
+            assert r.item_id_hour_cvr == -1 and rows.loc[r.instance_id, "split"] == "test"

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from convspark.functions.numeric import row_log_loss
 from convspark.models import autoencoder
 from convspark.plans import models, sampling
+from convspark.sources.predictions import read_predictions
 from tests.compare import data_dir
 
 
@@ -49,6 +50,20 @@ def test_online_logistic_is_recalibrated(spark):
     assert loss < constant_loss(hold, 0.5)
 
 
+def test_logistic_submission(spark, tmp_path):
+    path, folder = data_dir("sf0.01"), str(tmp_path / "submission")
+    out = models.logistic_submission(spark, path, folder=folder).cache()
+    tests = spark.read.parquet(f"{path}/test_clicks.parquet")
+    rate = spark.read.parquet(f"{path}/click_log.parquet").dropDuplicates(["instance_id"]).select(F.avg("is_trade")).first()[0]
+    n, ids, low, high, mean, off = out.select(
+        F.count("*"), F.countDistinct("instance_id"), F.min("predicted_score"), F.max("predicted_score"),
+        F.avg("predicted_score"), F.max(F.abs(F.col("predicted_score") - F.col("raw_score") / (
+            F.col("raw_score") + (1 - F.col("raw_score")) / 0.75)))).first()
+    assert n == ids == tests.count() and 0 < low < high < 1 and off < 1e-12
+    assert rate / 2 < mean < 2 * rate
+    assert read_predictions(spark, f"{folder}/*").join(out, "instance_id").count() == n
+
+
 @pytest.mark.parametrize("partitions", [4, 600])
 def test_autoencoder_beats_column_means(spark, partitions):
     rng = np.random.default_rng(1)
