@@ -1,12 +1,13 @@
 """Odd rows and hand-made cases of the text operators."""
 
 import os
+import time
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from convspark.llm import byte_bpe, exact_dedup, jobs, mixing, permutation_index, toxicity, url_filter
+from convspark.llm import byte_bpe, exact_dedup, jobs, mixing, permutation_index, secret_scan, toxicity, url_filter
 
 
 def test_tokens_round_trip(spark):
@@ -102,3 +103,13 @@ def test_neighbours_beside_a_dense_group(spark):
 def test_no_usable_vectors(spark, rows):
     vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
     assert permutation_index.nearest(vectors, vectors).count() == 0
+
+
+def test_long_texts_are_scanned_in_linear_time(spark):
+    """Made-up texts: starts of a web token without its end, then a whole one (not a real credential)."""
+    token = "eyJhbGciOiJub25l.eyJzdWIiOiIxMjM0.c2lnbmF0dXJl"
+    docs = spark.createDataFrame([("eyJ" * 300_000 + " " + token,), (None,), ("",)], "text string")
+    start = time.monotonic()
+    long, *others = secret_scan.find_secrets(docs.coalesce(1)).collect()
+    assert [(s.kind, s.start, s.end) for s in long.secrets] == [("jwt", 900_001, 900_001 + len(token))]
+    assert all(not r.secrets for r in others) and time.monotonic() - start < 60
