@@ -8,6 +8,7 @@ from convspark.functions.numeric import row_log_loss
 from convspark.models.crossfit import calibrate, positive_probability
 from convspark.models.design import SOURCE_NUMERIC, tree_design
 from convspark.models.estimators import TreePreset, best_round, boosted, first_trees
+from convspark.models.trees import split_counts
 from convspark.plans import models
 from convspark.plans.table import build_feature_table, model_features
 from tests.compare import data_dir
@@ -113,3 +114,14 @@ def test_raw_ids_are_no_model_features(spark):
     assert not names & {"instance_id", "is_trade", "user_id", "item_id", "shop_id", "item_brand_id",
                         "second_cate", "day", "day_index"}
     assert {"item_price_level", "hour", "user_id_cvr_smooth"} <= names
+
+
+def test_splits_of_a_shortened_model_are_counted(spark):
+    rows = spark.range(600).select(
+        F.col("id").alias("instance_id"), (F.col("id") % 7).cast("double").alias("x"), F.lit(1.0).alias("y"),
+        (F.col("id") % 7 < 3).cast("double").alias("is_trade"))
+    design = tree_design(rows, ["x", "y"])
+    held = F.col("instance_id") % 50 < 10
+    model = boosted(TreePreset(2, 1.0, 0.1, 4, 1))(design.where(~held), 0, design.where(held))
+    first, second = split_counts(spark, model, ["x", "y"]).orderBy("rank").collect()
+    assert (first.feature, first.share, second.splits) == ("x", 1.0, 0)
