@@ -60,6 +60,12 @@ def blend_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.blend_contribution(_scores(spark, data_dir), _labels(spark, data_dir))
 
 
+def calibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Outside models' scores of the test clicks, corrected by what their labelled clicks
+    show, so that they can be read as purchase probabilities."""
+    return S.calibrated(_scores(spark, data_dir), _labels(spark, data_dir), raw_test_clicks(spark, data_dir))
+
+
 def row_log_loss(spark: SparkSession, data_dir: str) -> DataFrame:
     return S.labelled_losses(_scores(spark, data_dir), _labels(spark, data_dir)).select(
         "instance_id", "model", "loss")
