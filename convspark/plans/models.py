@@ -7,6 +7,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 
+from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from convspark.models.crossfit import cross_fit as run_cross_fit
 from convspark.models.design import (SOURCE_NUMERIC, linear_design, missing_as_null,
                                      tree_design)
 from convspark.models.estimators import boosted, label_cast, logistic
-from convspark.models.trees import leaf_table, split_counts
+from convspark.models.trees import leaf_numbers, split_counts, with_leaves
 from convspark.operators import encoders
 from convspark.operators.ranking import first_share, sample_negatives, seeded_hash
 from convspark.operators.scores import hard_examples
@@ -142,37 +143,38 @@ def _all_design(spark: SparkSession, data_dir: str) -> DataFrame:
         "instance_id", "split", "is_trade", "features"))
 
 
-def leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per click and tree of a 27-tree model: the leaf reached, numbered among
-    the leaves that labelled clicks reach."""
+def _leaves(spark: SparkSession, data_dir: str) -> tuple[DataFrame, list[dict[int, int]]]:
+    """All clicks with the leaves they reach in a 27-tree model, and each tree's leaf numbers."""
     design = _all_design(spark, data_dir)
     model = _leaf_model(design)
-    return leaf_table(model, design.withColumn("_train", F.col("split") == TRAIN), "_train")
+    numbers = leaf_numbers(model, design.where(F.col("split") == TRAIN))
+    return with_leaves(model, design, numbers), numbers
+
+
+def leaf_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per click and tree of a 27-tree model: the leaf reached, numbered among
+    the leaves that labelled clicks reach; NULL for any other leaf."""
+    clicks, _ = _leaves(spark, data_dir)
+    return clicks.select("instance_id", F.posexplode("leaves").alias("tree", "leaf"))
 
 
 def trees_then_logistic(spark: SparkSession, data_dir: str, c: float = 0.8) -> DataFrame:
     """Logistic regression (C 0.8) on one-hot leaf indicators of a 27-tree
-    model; scores of the test clicks."""
-    design = _all_design(spark, data_dir)
-    model = _leaf_model(design)
-    leaves = leaf_table(model, design.withColumn("_train", F.col("split") == TRAIN), "_train")
-    trees = len(model.trees)
-    wide = (leaves.groupBy("instance_id").pivot("tree", list(range(trees)))
-            .agg(F.first(F.coalesce("leaf", F.lit(0)).cast("double"))))
-    names = [str(t) for t in range(trees)]
-    wide = wide.select("instance_id", *[F.col(n).alias(f"leaf_{n}") for n in names])
-    rows = design.select("instance_id", "split", "is_trade").join(wide, "instance_id")
+    model; scores of the test clicks. A leaf that no labelled click reaches has
+    no indicator."""
+    clicks, numbers = _leaves(spark, data_dir)
+    names = [f"leaf_{t}" for t in range(len(numbers))]
+    # One past the last leaf is the encoder's place for values it has not seen.
+    rows = clicks.select("instance_id", "split", "is_trade", *[
+        F.coalesce(F.get("leaves", t), F.lit(len(own))).alias(names[t]) for t, own in enumerate(numbers)])
     train = rows.where(F.col("split") == TRAIN)
-    enc = OneHotEncoder(inputCols=[f"leaf_{n}" for n in names],
-                        outputCols=[f"oh_{n}" for n in names], dropLast=False,
-                        handleInvalid="keep").fit(train)
-    asm = VectorAssembler(inputCols=[f"oh_{n}" for n in names], outputCol="features")
-    x_train = asm.transform(enc.transform(train))
-    n = train.count()
+    encode = Pipeline(stages=[
+        OneHotEncoder(inputCols=names, outputCols=[f"{n}_hot" for n in names], dropLast=False, handleInvalid="keep"),
+        VectorAssembler(inputCols=[f"{n}_hot" for n in names], outputCol="features")]).fit(train)
     lr = LogisticRegression(featuresCol="features", labelCol="is_trade",
-                            regParam=2.0 / (c * max(n, 1)), standardization=False,
-                            maxIter=200).fit(x_train)
-    tests = asm.transform(enc.transform(rows.where(F.col("split") == TEST)))
+                            regParam=2.0 / (c * max(train.count(), 1)), standardization=False,
+                            maxIter=200).fit(encode.transform(train))
+    tests = encode.transform(rows.where(F.col("split") == TEST))
     return lr.transform(tests).select("instance_id",
                                       positive_probability("probability").alias("predicted_score"))
 

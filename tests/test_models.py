@@ -64,6 +64,15 @@ def test_logistic_submission(spark, tmp_path):
     assert read_predictions(spark, f"{folder}/*").join(out, "instance_id").count() == n
 
 
+def test_only_returning_users_are_rescored(spark):
+    path = data_dir("sf0.001")
+    out = models.returning_user_restack(spark, path).cache()
+    tests, log = (spark.read.parquet(f"{path}/{t}.parquet") for t in ("test_clicks", "click_log"))
+    seen = tests.join(log.select("user_id").distinct(), "user_id", "left_semi").select("instance_id")
+    assert out.count() == tests.count() == out.where("predicted_score > 0 and predicted_score < 1").count()
+    assert {r[0] for r in out.where("returning").select("instance_id").collect()} == {r[0] for r in seen.collect()}
+
+
 @pytest.mark.parametrize("partitions", [4, 600])
 def test_autoencoder_beats_column_means(spark, partitions):
     rng = np.random.default_rng(1)

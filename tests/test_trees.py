@@ -8,7 +8,7 @@ from convspark.functions.numeric import row_log_loss
 from convspark.models.crossfit import calibrate, positive_probability
 from convspark.models.design import SOURCE_NUMERIC, tree_design
 from convspark.models.estimators import TreePreset, best_round, boosted, first_trees
-from convspark.models.trees import split_counts
+from convspark.models.trees import leaf_numbers, split_counts, with_leaves
 from convspark.plans import models
 from convspark.plans.table import build_feature_table, model_features
 from tests.compare import data_dir
@@ -101,6 +101,29 @@ def test_leaves_follow_from_the_features(spark):
             .agg(F.countDistinct("leaves").alias("n")).where("n > 1").count()) == 0
 
 
+def test_clicks_with_the_same_leaves_score_the_same(spark):
+    path = data_dir("sf0.001")
+    leaves = models.leaf_features(spark, path).groupBy("instance_id").agg(
+        F.sort_array(F.collect_list(F.struct("tree", "leaf"))).alias("leaves"))
+    out = models.trees_then_logistic(spark, path).cache()
+    assert out.count() == spark.read.parquet(f"{path}/test_clicks.parquet").count()
+    assert out.where("predicted_score > 0 and predicted_score < 1").count() == out.count()
+    spread = out.join(leaves, "instance_id").groupBy("leaves").agg(
+        (F.max("predicted_score") - F.min("predicted_score")).alias("by"))
+    assert spread.count() > 1 and spread.where("by > 1e-12").count() == 0
+
+
+def test_leaves_without_labelled_clicks_have_no_number(spark):
+    """Made-up rows: only those with x = 0 or 1 are labelled, so a leaf of x = 2 has none."""
+    rows = spark.range(300).select(F.col("id").alias("instance_id"), (F.col("id") % 3).cast("double").alias("x"))
+    design = tree_design(rows.withColumn("is_trade", (F.col("x") == 1).cast("double")), ["x"])
+    model = GBTClassifier(labelCol="is_trade", maxDepth=2, maxIter=2).fit(design)
+    numbers = leaf_numbers(model, design.where("x < 2"))
+    found = {r.x: r.leaves for r in with_leaves(model, design, numbers).select("x", "leaves").distinct().collect()}
+    assert [sorted(own.values()) for own in numbers] == [[0, 1]] * 2
+    assert found[2.0] == [None, None] and sorted([found[0.0][0], found[1.0][0]]) == [0, 1]
+
+
 def test_cascade_rescores_the_highest_share(spark):
     out = models.cascade_submission(spark, data_dir("sf0.001")).cache()
     n = spark.read.parquet(f"{data_dir('sf0.001')}/test_clicks.parquet").count()
