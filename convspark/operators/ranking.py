@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from convspark.session import scratch_dir
+from convspark.session import materialize, scratch_dir
 
 _LOW_BITS = 33
 #: Rows that one task sorts at most, unless the caller sets the partitions.
@@ -25,11 +25,18 @@ ROWS_PER_PARTITION = 5_000_000
 
 def dense_row_index(df: DataFrame, order: Sequence[Column], name: str = "row_index",
                     partitions: int | None = None) -> DataFrame:
-    """Adds a 0-based position in a total ``order`` (ties must be broken by the caller)."""
+    """Adds a 0-based position in a total ``order`` (ties must be broken by the caller).
+
+    Unless ``partitions`` is given, ``df`` is written first: its files then tell the
+    number of rows, and it is not computed again for counting or for range bounds.
+    """
     spark = df.sparkSession
     scratch_dir(spark)
-    n = partitions or max(int(spark.conf.get("spark.sql.shuffle.partitions")),
-                          math.ceil(df.count() / ROWS_PER_PARTITION))
+    if partitions is None:
+        df = materialize(df)
+        partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")),
+                         math.ceil(df.count() / ROWS_PER_PARTITION))
+    n = partitions
     ranged = df.repartitionByRange(n, *order).sortWithinPartitions(*order).checkpoint(eager=True)
     # The id is taken once per row; both parts are derived from that one value.
     local = (ranged.withColumn("_mid", F.monotonically_increasing_id())
