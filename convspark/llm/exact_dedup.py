@@ -15,6 +15,7 @@ grouping the blocks themselves, never assumed away.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,15 +24,26 @@ from convspark.session import materialize
 
 BLOCK_BYTES = 4096
 RANK_BITS = 4
-#: With more blocks that share fingerprints than this, another seed is taken.
+#: With more fingerprints shared by blocks than this, wider ones are taken.
 MOST_SHARED = 1000
 
 Naming = Callable[[Column], Column]
 
 
-def _fingerprint(seed: int, bits: int) -> Naming:
+def _fingerprint(bits: int) -> Naming:
     mask = (-1 if bits >= 64 else (1 << bits) - 1) & ~((1 << RANK_BITS) - 1)
-    return lambda item: F.xxhash64(F.lit(seed), item).bitwiseAND(F.lit(mask))
+    return lambda item: F.xxhash64(F.lit(0), item).bitwiseAND(F.lit(mask))
+
+
+def _wide_fingerprint(salt: int) -> Naming:
+    """Integers of 120 bits, taken from SHA-256."""
+
+    def name(item: Column) -> Column:
+        digest = F.sha2(F.concat(F.lit(str(salt)).cast("binary"), item.cast("binary")), 256)
+        high, low = (F.conv(F.substring(digest, i, 15), 16, 10).cast("decimal(19,0)") for i in (1, 16))
+        return (high * F.lit(1 << 60).cast("decimal(19,0)") + low).cast("decimal(38,0)")
+
+    return name
 
 
 def _ranked(fingerprint: Naming, ranks: dict[int, list]) -> Naming:
@@ -49,21 +61,32 @@ def _ranked(fingerprint: Naming, ranks: dict[int, list]) -> Naming:
 
 def name_items(items: DataFrame, bits: int = 64) -> Naming:
     """A function from the column ``item`` to its integer name; different items of
-    ``items`` get different names. ``bits`` is the width of the fingerprint."""
-    for seed in range(100):
-        fingerprint = _fingerprint(seed, bits)
-        # Map-side distinct: a block that fills a third of the corpus is sent once per task.
-        different = items.select("item", fingerprint(F.col("item")).alias("print")).distinct()
-        shared = (different.groupBy("print").count().where("count > 1")
-                  .limit(MOST_SHARED + 1).collect())
+    ``items`` get different names.
+
+    ``bits`` is the width of the first fingerprint tried. Where too many items share
+    theirs, as happens among some 10^10 different items, wider ones are taken, of
+    which none is shared by chance; that is counted as well.
+    """
+    fingerprint = _fingerprint(bits)
+    different, shared = _shared(items, fingerprint)
+    if len(shared) <= MOST_SHARED and all(r["count"] <= 1 << RANK_BITS for r in shared):
         if not shared:
             return fingerprint
-        if len(shared) <= MOST_SHARED and all(r["count"] <= 1 << RANK_BITS for r in shared):
-            ranks: dict[int, list] = {r["print"]: [] for r in shared}
-            for row in different.where(F.col("print").isin(list(ranks))).collect():
-                ranks[row["print"]].append(row["item"])
-            return _ranked(fingerprint, ranks)
-    raise RuntimeError("too many different blocks share fingerprints; use larger blocks")
+        ranks: dict[int, list] = {r["print"]: [] for r in shared}
+        for row in different.where(F.col("print").isin(list(ranks))).collect():
+            ranks[row["print"]].append(row["item"])
+        return _ranked(fingerprint, ranks)
+    for salt in count():
+        fingerprint = _wide_fingerprint(salt)
+        if not _shared(items, fingerprint)[1]:
+            return fingerprint
+
+
+def _shared(items: DataFrame, fingerprint: Naming) -> tuple[DataFrame, list]:
+    """The different items with their fingerprints, and those that several share (not all, if many)."""
+    # Map-side distinct: a block that fills a third of the corpus is sent once per task.
+    different = items.select("item", fingerprint(F.col("item")).alias("print")).distinct()
+    return different, different.groupBy("print").count().where("count > 1").limit(MOST_SHARED + 1).collect()
 
 
 def _cut(text: Column, size: int) -> Column:
@@ -130,10 +153,14 @@ def mark_copies(docs: DataFrame, key: str = "doc_id", text: str = "text",
 
 
 def drop_copies(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """One row of each group of equal texts, with the columns of ``docs``."""
-    kept = mark_copies(docs, key, text).where("kept")
-    once = kept.where("keep_rows = 1").select(docs.columns)
+    """One row of each group of equal texts, with the columns of ``docs``, whatever their names."""
+    others = [c for c in docs.columns if c not in (key, text)]
+    rows = docs.select(F.col(key).alias("_id"), F.col(text).alias("_text"),
+                       (F.struct(*others) if others else F.lit(None)).alias("_others"))
+    columns = [F.col({key: "_id", text: "_text"}.get(c, f"_others.`{c}`")).alias(c) for c in docs.columns]
+    kept = mark_copies(rows, "_id", "_text").where("kept")
+    once = kept.where("keep_rows = 1").select(columns)
     repeated = docs.groupBy(key).count().where("count > 1").limit(1).collect()
     if not repeated:
         return once
-    return once.unionByName(kept.where("keep_rows > 1").select(docs.columns).dropDuplicates([key, text]))
+    return once.unionByName(kept.where("keep_rows > 1").dropDuplicates(["_id", "_text"]).select(columns))
