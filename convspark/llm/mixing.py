@@ -14,6 +14,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from convspark.llm.text import broadcast_if_small
+from convspark.session import materialize
+
+#: Sources whose rates are sent to every task, at most.
+MOST_SOURCES = 10_000
+
 
 def uniform(seed: int, *cols: Column | str) -> Column:
     """A number in (0, 1) that depends only on the seed and the values."""
@@ -80,6 +86,8 @@ def mix_sources(docs: DataFrame, weights: Mapping[str, float] | None = None, tot
     """
     rates = repetition_rates(docs, weights, total, source, size, smoothing)
     steps = rates.select(F.col("source").alias("_source"), poisson_steps(F.col("rate")).alias("_steps"))
+    # One row per source: with few of them, texts are not shuffled by source first.
+    steps = broadcast_if_small(materialize(steps), MOST_SOURCES)
     drawn = (docs.withColumn("_draw", uniform(seed, key, text))
              .join(steps, F.col(source).eqNullSafe(F.col("_source")))
              .withColumn("_count", F.size(F.filter("_steps", lambda s: s < F.col("_draw")))))
