@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from convspark.session import materialize
+
 BREAK = "\r\n"
 #: Ends a record, and so separates the lines that Spark's text writer writes.
 RECORD_END = BREAK + BREAK
@@ -73,9 +75,10 @@ def write_warc(pages: DataFrame, path: str, key: str = "page_id", url: str = "ur
     rows = pages.select(F.col(key).cast("string").alias("_key"), F.col(key).alias("_order"),
                         F.regexp_replace(F.regexp_replace(url, "\r", "%0D"), "\n", "%0A").alias("_url"),
                         body.alias("_body"), base32_sha1(body).alias("_digest"))
-    # Sums by digest: an empty payload of a third of all pages is one row here.
-    first = (pages.select(F.col(key).alias("_order"), base32_sha1(body).alias("_digest"))
-             .groupBy("_digest").agg(F.max("_order").alias("_holder")))
+    # An empty payload of a third of all pages is one row here. Written, so that those
+    # pages can be split among tasks in the join.
+    first = materialize(pages.select(F.col(key).alias("_order"), base32_sha1(body).alias("_digest"))
+                        .groupBy("_digest").agg(F.max("_order").alias("_holder")))
     rows = rows.join(first, "_digest")
     full = F.col("_order").eqNullSafe(F.col("_holder")) | (F.octet_length("_body") < least_bytes)
     when = F.lit(date) if date else F.date_format(
