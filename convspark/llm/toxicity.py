@@ -180,9 +180,9 @@ def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500,
     """Texts and labels of at most ``each`` documents of either class.
 
     They are picked by a seeded hash of the id among the labelled ids, long texts
-    like short ones. Each class ends when its texts reach half of ``most_chars``,
-    within a text if need be, so the sample fits on one machine whatever the size
-    of the corpus. Ids labelled both ways count as toxic; null ids, labels and
+    like short ones. Each class ends before its texts exceed half of ``most_chars``
+    (a text longer than that is passed over), so the sample fits on one machine
+    whatever the size of the corpus. Texts are taken whole. Ids labelled both ways count as toxic; null ids, labels and
     texts are left out.
     """
     known = (labels.where(F.col(key).isNotNull() & F.col(label).isNotNull())
@@ -196,13 +196,12 @@ def training_sample(docs: DataFrame, labels: DataFrame, each: int = 1500,
         .where(F.col("_text").isNotNull())
         .join(F.broadcast(ids), "_key")  # 2 * each rows at most
         .dropDuplicates(["_key"]))
-    earlier = (Window.partitionBy("_label").orderBy("_order", "_key")
-               .rowsBetween(Window.unboundedPreceding, -1))
-    room = F.lit(most_chars // 2) - F.coalesce(F.sum("_size").over(earlier), F.lit(0))
-    rooms = (found.select("_key", "_label", "_order", F.length("_text").alias("_size"))
-             .select("_key", room.alias("_room")).where("_room > 0"))
-    rows = (found.join(F.broadcast(rooms), "_key").orderBy("_key")
-            .select("_label", F.expr("substring(_text, 1, int(_room))").alias("_text")).collect())
+    room, size = most_chars // 2, F.length("_text").alias("_size")
+    upto = F.sum("_size").over(Window.partitionBy("_label").orderBy("_order", "_key")
+                               .rowsBetween(Window.unboundedPreceding, 0))
+    fitting = (found.select("_key", "_label", "_order", size).where(F.col("_size") <= room)
+               .select("_key", upto.alias("_upto")).where(F.col("_upto") <= room).select("_key"))
+    rows = found.join(F.broadcast(fitting), "_key").orderBy("_key").select("_label", "_text").collect()
     return [r["_text"] for r in rows], [r["_label"] for r in rows]
 
 

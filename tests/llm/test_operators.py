@@ -1,5 +1,7 @@
 """Odd rows and hand-made cases of the text operators."""
 
+import collections
+import math
 import os
 import time
 
@@ -19,8 +21,10 @@ def test_tokens_round_trip(spark):
     assert rows[0].ids == rows[1].ids == []
 
 
-def test_names_stay_apart_when_fingerprints_are_shared(spark):
-    """With 8-bit fingerprints most blocks share theirs and need a rank."""
+@pytest.mark.parametrize("most_shared", [1000, 3])
+def test_names_stay_apart_when_fingerprints_are_shared(spark, monkeypatch, most_shared):
+    """With 8-bit fingerprints most blocks share theirs and need a rank, or wider fingerprints."""
+    monkeypatch.setattr(exact_dedup, "MOST_SHARED", most_shared)
     texts = [f"{i:04d}" * n for i in range(20) for n in (1, 2, 3, 5)] * 2 + [None, "", ""]
     docs = spark.createDataFrame([(t,) for t in texts], "text string")
     named = exact_dedup.name_texts(docs, block_bytes=4, bits=8)
@@ -37,6 +41,28 @@ def test_mixing_reaches_the_weights(spark):
     assert mixing.mix_sources(docs, {"a": 1}).where("source = 'b'").count() == 0
 
 
+def test_documents_are_repeated_as_often_as_their_draw_says(spark):
+    """Against the distribution summed one by one, in a source of rate 1.5 and one without a name."""
+    docs = spark.range(400).select(F.col("id").alias("doc_id"), F.concat(F.lit("t"), "id").alias("text"),
+                                   F.when(F.col("id") % 4 > 0, "a").alias("source"), F.lit(7).alias("copy_number"))
+    rates = {"a": 1.5, None: 0.5}
+    draws = docs.select("doc_id", "source", mixing.uniform(3, "doc_id", "text").alias("u")).collect()
+    want = {}
+    for r in draws:
+        n, term = 0, math.exp(-rates[r.source])
+        total = term
+        while total < r.u:
+            n += 1
+            term *= rates[r.source] / n
+            total += term
+        want[r.doc_id] = n
+    out = mixing.mix_sources(docs, {"a": 300 * 1.5, "": 100 * 0.5}, total=500 / 400, seed=3).collect()
+    found = collections.defaultdict(list)
+    for r in out:
+        found[r.doc_id].append(r.copy_number)
+    assert {d: sorted(c) for d, c in found.items()} == {d: list(range(1, n + 1)) for d, n in want.items() if n}
+
+
 @pytest.mark.parametrize("url,verdict", [
     ("http://a.net/xxx/1", "block"), ("http://essex.net/sextant", "allow"),
     ("http://a.net/casino", "allow"), ("http://a.net/casino-poker", "block"),
@@ -82,7 +108,7 @@ def test_long_texts_are_learnt_from(spark):
     texts, known = toxicity.training_sample(docs, labels)
     assert sorted(known) == [0] * 4 + [1] * 4 and {len(t) for t in texts} == {100_000}
     texts, known = toxicity.training_sample(docs, labels, most_chars=300_000)
-    assert sorted(zip(known, map(len, texts))) == [(0, 50_000), (0, 100_000), (1, 50_000), (1, 100_000)]
+    assert sorted(zip(known, map(len, texts))) == [(0, 100_000), (1, 100_000)]  # no text is cut
 
 
 def test_neighbours_beside_a_dense_group(spark):
