@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from convspark.functions.numeric import row_log_loss
 from convspark.models.crossfit import positive_probability
 from convspark.models.design import SOURCE_NUMERIC, linear_design, missing_as_null
-from convspark.models.estimators import label_cast, logistic
+from convspark.models.estimators import ROWS_PER_TASK, label_cast, logistic
 from convspark.operators.history import DAY, long_keys
 from convspark.operators.prior import fit_priors, smoothed_rate
 from convspark.plans import history
@@ -53,8 +53,12 @@ def training_clicks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fit_model(train: DataFrame, c: float = 1.2) -> PipelineModel:
-    """Imputation, scaling and logistic regression in one; columns without any value are left out."""
-    values = train.agg(*[F.count(f).alias(f) for f in FEATURES]).first()
+    """Imputation, scaling and logistic regression in one; columns without any value are left out.
+
+    Each step of the fit is a short job, so rows are read in as few tasks as hold
+    ``ROWS_PER_TASK`` each."""
+    values = train.agg(F.count("*").alias("rows"), *[F.count(f).alias(f) for f in FEATURES]).first()
+    train = train.coalesce(-(-values["rows"] // ROWS_PER_TASK) or 1)
     design = linear_design(train, [f for f in FEATURES if values[f]])
     return PipelineModel([*design.stages, logistic(c)(design.transform(train), 0, None)])
 
