@@ -169,7 +169,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 5, pivots: int = 12
                     [pa.array(np.array(columns[0], np.int64)), pa.array(np.array(columns[1], np.int64)),
                      pa.array(np.array(columns[2], np.float64))], names=["query_id", "id", "score"])
 
-    found = (left.join(right, "_cell").select("ids", "vectors", "query_ids", "query_vectors")
+    # Spark takes the repeated query blocks for as small as one copy of them, and would broadcast all.
+    found = (left.join(right.hint("merge"), "_cell").select("ids", "vectors", "query_ids", "query_vectors")
              .mapInArrow(search, "query_id long, id long, score double")
              .groupBy("query_id", "id").agg(F.max("score").alias("score")))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")

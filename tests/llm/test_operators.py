@@ -131,6 +131,13 @@ def test_no_usable_vectors(spark, rows):
     assert permutation_index.nearest(vectors, vectors).count() == 0
 
 
+def test_repeated_query_blocks_are_not_broadcast(spark):
+    """Every block of vectors gets its own copy of all queries: too many to broadcast."""
+    vectors = spark.range(1, 100).selectExpr("id as vec_id", "array(double(id), 1d) as embedding")
+    plan = permutation_index.nearest(vectors, vectors)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_texts_are_scanned_in_linear_time(spark):
     """Made-up texts: starts of a web token without its end, then a whole one (not a real credential)."""
     token = "eyJhbGciOiJub25l.eyJzdWIiOiIxMjM0.c2lnbmF0dXJl"
