@@ -146,7 +146,8 @@ def _in_pairs(index: DataFrame, queries: DataFrame, width: int, work: Callable,
                 parts["limits"] = parts["limits"].reshape(2, width, CELLS)
                 yield work(parts)
 
-    return left.join(right, "_pair").drop("_pair").mapInArrow(search, schema)
+    # Spark takes the repeated query blocks for as small as one copy of them, and would broadcast all.
+    return left.join(right.hint("merge"), "_pair").drop("_pair").mapInArrow(search, schema)
 
 
 def largest_products(vectors: DataFrame, queries: DataFrame, k: int = 5, units: int = 256, key: str = "vec_id",

@@ -54,6 +54,13 @@ def test_odd_vectors(spark):
     assert largest_products(vectors, vectors.where("vec_id = 3")).count() == 0
 
 
+def test_repeated_query_blocks_are_not_broadcast(spark):
+    """Every block of vectors gets its own copy of all queries: too many to broadcast."""
+    vectors = spark.range(100).selectExpr("id as vec_id", "array(double(id), 1d) as embedding")
+    plan = largest_products(vectors, vectors)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_few_exact_vectors_are_read():
     rng = np.random.default_rng(0)
     data = np.floor(256 * rng.normal(scale=1 / 8, size=(8192, 64))).astype(np.int64)
