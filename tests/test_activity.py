@@ -18,3 +18,15 @@ def test_one_shuffle_serves_all_totals(spark):
     counts = activity.activity_counts(click_frame(spark, data_dir("sf0.001")))
     plan = counts._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning") == 1
+
+
+def test_visits_of_a_busy_key(spark):
+    """A made-up shop with a click in nearly every second; no click is read again for each window."""
+    rows = spark.range(20_000).selectExpr("id as instance_id", "1L as shop_id", "id + 80000 as context_timestamp")
+    found = activity.trailing_visits(rows, ["shop_id"])
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("specifiedwindowframe(RangeFrame, unboundedpreceding$(), -1)") >= 1
+    assert plan.count("specifiedwindowframe(") == plan.count("specifiedwindowframe(RangeFrame, unboundedpreceding$(), -1)")
+    for r in found.where("instance_id % 1777 = 0").collect():
+        assert [r[f"shop_id_visit_{n}"] for n, _ in activity.VISIT_WINDOWS] == [
+            min(r.instance_id, w) for _, w in activity.VISIT_WINDOWS]
