@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from convspark.operators.activity import trailing_visits as visit_counts
-from convspark.session import scratch_dir
+from convspark.session import materialize
 from convspark.streaming.store import (EpochStore, clean_batch, new_clicks, run_available,
                                        stored_clicks, typed_stream)
 
@@ -26,13 +26,13 @@ def _handler(store: EpochStore, derive):
     derived tables, then commit."""
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        spark = batch.sparkSession
         if store.is_committed(epoch):
             return
-        # Written once to the shared checkpoint folder: the click append and
-        # the derived updates both read it.
-        scratch_dir(spark)
-        fresh = new_clicks(store, clean_batch(batch)).checkpoint(eager=True)
+        fresh = new_clicks(store, clean_batch(batch))
+        if derive is not None:
+            # Written once to the shared checkpoint folder: the click append and
+            # the derived updates both read it.
+            fresh = materialize(fresh)
         store.write_epoch(fresh, "clicks", epoch, ["day"])
         if derive is not None:
             derive(store, fresh, epoch)
