@@ -5,6 +5,7 @@ from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
 from convspark.functions.numeric import row_log_loss
+from convspark.models import boosting
 from convspark.models.crossfit import calibrate, positive_probability
 from convspark.models.design import SOURCE_NUMERIC, tree_design
 from convspark.models.estimators import TreePreset, best_round, boosted, first_trees
@@ -42,6 +43,29 @@ def test_rounds_go_on_while_the_fold_gains(spark):
     assert len(model.trees) == 12
 
 
+def test_no_round_is_grown_twice(spark, monkeypatch):
+    """The best round comes late, so that the first rounds alone can't settle it."""
+    rows = spark.range(2000).select(
+        F.col("id").alias("instance_id"), (F.col("id") % 10).cast("double").alias("x"),
+        (F.col("id") % 10 < 3).cast("double").alias("is_trade"))
+    design, held, grown = tree_design(rows, ["x"]), F.col("instance_id") % 50 < 10, []
+    grow_tree = boosting.grow_tree
+    monkeypatch.setattr(boosting, "grow_tree", lambda *a, **k: grown.append(1) or grow_tree(*a, **k))
+    boosted(TreePreset(2, 1.0, 0.1, 12, 2))(design.where(~held), 0, design.where(held))
+    assert len(grown) == 13  # the last one only for the loss after 12 rounds
+
+
+def test_scores_approach_the_rates(spark):
+    rows = spark.range(4000).select(
+        (F.col("id") % 4).cast("double").alias("x"), (F.col("id") % 5).cast("double").alias("y"),
+        (F.floor(F.col("id") / 20) % 10 < F.col("id") % 4 * 2 + 1).cast("double").alias("is_trade"))
+    design = tree_design(rows, ["x", "y"])
+    model = boosting.Boosting(design, "is_trade", None, 1).fit(
+        30, depth=3, fraction=1.0, step=0.3, min_rows=20, l2=0.001)
+    found = model.transform(design).groupBy("x").agg(F.avg(positive_probability("probability"))).collect()
+    assert {r[0]: round(r[1], 2) for r in found} == {0.0: 0.1, 1.0: 0.3, 2.0: 0.5, 3.0: 0.7}
+
+
 def test_a_shortened_model_is_that_of_fewer_rounds(spark):
     rows = spark.range(500).select(
         F.col("id").alias("instance_id"), (F.col("id") % 7).cast("double").alias("x"),
