@@ -30,3 +30,16 @@ def test_visits_of_a_busy_key(spark):
     for r in found.where("instance_id % 1777 = 0").collect():
         assert [r[f"shop_id_visit_{n}"] for n, _ in activity.VISIT_WINDOWS] == [
             min(r.instance_id, w) for _, w in activity.VISIT_WINDOWS]
+
+
+def test_visits_sort_each_second_twice_at_most(spark):
+    """A second is in its own bucket and the next; window starts add no rows."""
+    clicks = click_frame(spark, data_dir("sf0.001"))
+    plan = activity.trailing_visits(clicks, ["item_id"])._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Generate inline") == 1
+
+
+def test_clicks_sent_once_are_not_shuffled(spark):
+    plan = click_frame(spark, data_dir("sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert plan.count("Exchange hashpartitioning") == 1

@@ -157,3 +157,14 @@ def test_hour_band_rates_of_all_days_match_oracle(spark, small, frame):
             assert r.item_id_hour_cvr == pytest.approx((c + priors[band][0]) / (n + sum(priors[band][:2])), abs=1e-6)
         else:
             assert r.item_id_hour_cvr == -1 and rows.loc[r.instance_id, "split"] == "test"
+
+
+def test_equal_property_lists_of_a_day_are_taken_apart_once(spark):
+    """Made-up clicks: 50 on one item in one day, and one on the next."""
+    clicks = spark.range(51).selectExpr(
+        "id as instance_id", "'train' as split", "int(id % 2) as is_trade", "int(id div 50) as day_index",
+        "7L as second_cate", "'a;b;a' as item_property_list")
+    found = history.property_lists(clicks).orderBy("day_index").collect()
+    assert [(r.n_day, r.c_day) for r in found] == [(50, 25), (1, 0)]
+    rates = history.pair_stats(clicks).where("instance_id = 50").first()
+    assert rates.max_cp_cvr == rates.min_cp_cvr == pytest.approx(0.5, abs=0.01)
