@@ -28,14 +28,10 @@ def _handler(store: EpochStore, derive):
     def handle(batch: DataFrame, epoch: int) -> None:
         if store.is_committed(epoch):
             return
-        fresh = new_clicks(store, clean_batch(batch))
+        store.write_epoch(new_clicks(store, clean_batch(batch)), "clicks", epoch, ["day"])
         if derive is not None:
-            # Written once to the shared checkpoint folder: the click append and
-            # the derived updates both read it.
-            fresh = materialize(fresh)
-        store.write_epoch(fresh, "clicks", epoch, ["day"])
-        if derive is not None:
-            derive(store, fresh, epoch)
+            # The derived updates read what was just written, not the batch again.
+            derive(store, stored_clicks(store, [epoch]), epoch)
         store.commit(epoch)
 
     return handle
@@ -102,22 +98,24 @@ def _visit_update(store: EpochStore, fresh: DataFrame, epoch: int) -> None:
     if not days:
         return
     lo, hi = min(days), max(days)
-    clicks = stored_clicks(store).unionByName(fresh).dropDuplicates(["instance_id"])
-    window = clicks.where((F.col("day") >= F.date_sub(F.lit(lo), 1)) &
-                          (F.col("day") <= F.date_add(F.lit(hi), 1)))
-    counts = visit_counts(window, STREAM_KEYS, STREAM_WINDOWS).select("instance_id", *VISIT_COLUMNS)
-    touched = window.where(F.col("day").isin(days + [d + timedelta(days=1) for d in days])) \
-        .select("instance_id")
-    store.write_epoch(counts.join(touched, "instance_id", "left_semi"), "visits", epoch)
+    # New clicks are in no earlier epoch.
+    window = stored_clicks(store).unionByName(fresh).where(
+        (F.col("day") >= F.date_sub(F.lit(lo), 1)) & (F.col("day") <= F.date_add(F.lit(hi), 1)))
+    counts = visit_counts(window, STREAM_KEYS, STREAM_WINDOWS, keep=["day"])
+    touched = F.col("day").isin(days + [d + timedelta(days=1) for d in days])
+    store.write_epoch(counts.where(touched).select("instance_id", "day", *VISIT_COLUMNS), "visits", epoch)
 
 
 def stream_visits(spark: SparkSession, source: str, root: str,
                   max_files: int | None = None) -> DataFrame:
     """Trailing 30 minute, 1 hour and 24 hour clicks per user, item and shop;
     each batch emits corrected rows for the clicks its rows precede, and the
-    latest row per click wins."""
+    latest row per click wins.
+
+    A batch recounts whole days, so the latest rows are those of each day's last epoch."""
     store = ingest_stream(spark, source, root, _visit_update, max_files)
-    schema = "instance_id bigint, " + ", ".join(f"{c} bigint" for c in VISIT_COLUMNS)
+    schema = "instance_id bigint, day date, " + ", ".join(f"{c} bigint" for c in VISIT_COLUMNS)
     rows = store.read("visits", schema)
-    latest = rows.groupBy("instance_id").agg(F.max_by(F.struct(*VISIT_COLUMNS), "epoch").alias("v"))
-    return latest.select("instance_id", *[F.col(f"v.{c}").alias(c) for c in VISIT_COLUMNS])
+    # One row per day.
+    latest = materialize(rows.groupBy("day").agg(F.max("epoch").alias("epoch")))
+    return rows.join(F.broadcast(latest), ["day", "epoch"]).select("instance_id", *VISIT_COLUMNS)

@@ -107,6 +107,8 @@ def new_clicks(store: EpochStore, batch: DataFrame) -> DataFrame:
     Copies of a click share its timestamp, so only the stored days present in
     the batch are read (a bounded, calendar-sized list of days).
     """
+    if not store.committed():
+        return batch
     days = [r["day"] for r in batch.select("day").distinct().collect()]
     stored = store.read("clicks", "instance_id bigint, day date")
     if days:
@@ -114,10 +116,11 @@ def new_clicks(store: EpochStore, batch: DataFrame) -> DataFrame:
     return batch.join(stored.select("instance_id", "day"), ["instance_id", "day"], "left_anti")
 
 
-def stored_clicks(store: EpochStore) -> DataFrame:
+def stored_clicks(store: EpochStore, epochs: list[int] | None = None) -> DataFrame:
+    """Clicks of the given epochs, or of all committed ones."""
     schema = ", ".join([f"{c} {t}" for c, t in CLICK_SCHEMA] +
                        [f"{LABEL} int", "event_time timestamp", "day date"])
-    return store.read("clicks", schema).select(*STORED_COLUMNS)
+    return store.read("clicks", schema, epochs).select(*STORED_COLUMNS)
 
 
 def run_available(df: DataFrame, handler, checkpoint: str) -> None:

@@ -78,3 +78,11 @@ def test_late_rows_correct_trailing_visits(spark, parts):
     log = spark.createDataFrame(pd.concat(parts))
     batch = trailing_visits(distinct_clicks(log), jobs.STREAM_KEYS, jobs.STREAM_WINDOWS)
     assert rows(streamed, "instance_id") == rows(batch.select(*streamed.columns), "instance_id")
+
+
+def test_latest_visits_are_read_without_a_shuffle(spark, parts):
+    src = tempfile.mkdtemp()
+    write_parts(src, parts[:2])
+    streamed = jobs.stream_visits(spark, src, tempfile.mkdtemp(), max_files=1)
+    assert "Exchange hashpartitioning" not in streamed._jdf.queryExecution().executedPlan().toString()
+    assert streamed.count() == pd.concat(parts[:2]).instance_id.nunique()
