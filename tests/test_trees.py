@@ -1,5 +1,6 @@
 """Boosted trees: the choice of rounds, and what each tree job promises."""
 
+import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
@@ -66,6 +67,38 @@ def test_scores_approach_the_rates(spark):
     assert {r[0]: round(r[1], 2) for r in found} == {0.0: 0.1, 1.0: 0.3, 2.0: 0.5, 3.0: 0.7}
 
 
+def test_sums_of_both_sides_are_those_of_their_rows():
+    """Made-up rows: a node's sums, got from those above and beside it, are those of its own rows."""
+    rng = np.random.default_rng(1)
+    rows = boosting.Rows(rng.integers(0, 9, (3, 500), np.uint8), rng.integers(0, 2, 500, np.uint8),
+                         rng.integers(0, 5, 500, np.uint8), rng.normal(size=(2, 500)).astype(np.float32))
+    growth = boosting.Growth(1, 4, boosting.Tree.empty(3), np.array([0]), np.array([0]))
+    for level in range(3):
+        growth.cut(boosting.node_sums(rows, growth, level, range(3)), np.arange(3), 0.1, 20, 1.0)
+        assert len(growth.nodes) > len(growth.counted) > 0
+    node = growth.tree.nodes(rows.bins, 2)
+    p = 1 / (1 + np.exp(-rows.score[1].astype(float)))
+    for i, above in enumerate(growth.nodes[::2] // 2):
+        own = (node == above) & (rows.fold != 4)
+        expected = [(rows.label - p)[own].sum(), (p * (1 - p))[own].sum(), own.sum()]
+        assert np.allclose(growth.sums[:, 0, i].sum(axis=1), expected, atol=1e-4)
+
+
+def test_folds_grown_side_by_side_are_those_grown_alone(spark):
+    """Three models learn from one copy of the rows, and stop at different rounds."""
+    rows = spark.range(3000).select(
+        F.col("id").alias("instance_id"), (F.col("id") % 3).cast("int").alias("fold"),
+        (F.xxhash64("id") % 10).cast("double").alias("x"), (F.xxhash64("id", F.lit(1)) % 7).cast("double").alias("y"))
+    noise = F.pmod(F.xxhash64("id", F.lit(2)), F.lit(10))
+    rows = rows.withColumn("id", F.col("instance_id")).withColumn(
+        "is_trade", (F.col("x") + noise > 9).cast("double"))
+    design = tree_design(rows, ["x", "y"]).cache()
+    fit = boosted(TreePreset(depth=3, feature_fraction=1.0, step=0.4, max_rounds=30, patience=2))
+    together = fit.folds(design, "fold", 3)
+    alone = [fit(design.where(F.col("fold") != f), f, design.where(F.col("fold") == f)) for f in range(3)]
+    assert [m.toDebugString.split("\n", 1)[1] for m in together] == [m.toDebugString.split("\n", 1)[1] for m in alone]
+
+
 def test_a_shortened_model_is_that_of_fewer_rounds(spark):
     rows = spark.range(500).select(
         F.col("id").alias("instance_id"), (F.col("id") % 7).cast("double").alias("x"),
