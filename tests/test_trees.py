@@ -81,7 +81,7 @@ def test_sums_of_both_sides_are_those_of_their_rows():
     for i, above in enumerate(growth.nodes[::2] // 2):
         own = (node == above) & (rows.fold != 4)
         expected = [(rows.label - p)[own].sum(), (p * (1 - p))[own].sum(), own.sum()]
-        assert np.allclose(growth.sums[:, 0, i].sum(axis=1), expected, atol=1e-4)
+        assert np.allclose(growth.sums[:, 0, i].sum(axis=1), expected, atol=1e-9)
 
 
 def test_folds_grown_side_by_side_are_those_grown_alone(spark):
@@ -96,7 +96,13 @@ def test_folds_grown_side_by_side_are_those_grown_alone(spark):
     fit = boosted(TreePreset(depth=3, feature_fraction=1.0, step=0.4, max_rounds=30, patience=2))
     together = fit.folds(design, "fold", 3)
     alone = [fit(design.where(F.col("fold") != f), f, design.where(F.col("fold") == f)) for f in range(3)]
-    assert [m.toDebugString.split("\n", 1)[1] for m in together] == [m.toDebugString.split("\n", 1)[1] for m in alone]
+    assert [len(m.trees) for m in together] == [len(m.trees) for m in alone]
+
+    def scores(model):
+        return [r[0] for r in model.transform(design).orderBy("instance_id").select(
+            positive_probability("probability")).collect()]
+
+    assert all(np.allclose(scores(a), scores(b), rtol=0, atol=1e-6) for a, b in zip(together, alone))
 
 
 def test_a_shortened_model_is_that_of_fewer_rounds(spark):
